@@ -151,3 +151,18 @@ FROM (SELECT 'duplicate_row' AS rule, true AS fatal,
                      OR keyword IS NULL OR trend_value IS NULL))
 """
 )
+
+NULL_PRICE_ROWS_SQL = with_facts_sql(
+    """
+SELECT * FROM coin_metrics
+WHERE coin_id IS NULL OR recorded_at IS NULL OR price IS NULL OR market_cap IS NULL
+   OR volume IS NULL
+"""
+)
+
+NULL_TREND_ROWS_SQL = with_facts_sql(
+    """
+SELECT * FROM google_trends
+WHERE coin_id IS NULL OR recorded_at IS NULL OR keyword IS NULL OR trend_value IS NULL
+"""
+)

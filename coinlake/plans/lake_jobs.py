@@ -104,3 +104,8 @@ def null_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_trend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interest-fact rows the NULL rule of the interest gate rejects."""
     return quality.null_rows(_trends(spark, data_dir), quality.TREND_REQUIRED)
+
+
+def preview_coin_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fixed 20-row preview of the price fact."""
+    return joins.preview_rows(_prices(spark, data_dir), joins.PREVIEW_ORDER, 20)
