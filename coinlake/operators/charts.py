@@ -35,7 +35,7 @@ def with_chart(responses: DataFrame) -> DataFrame:
     )
 
 
-def _is_json_object(body: Column) -> Column:
+def is_json_object(body: Column) -> Column:
     return F.json_object_keys(body).isNotNull()
 
 
@@ -189,7 +189,7 @@ def next_windows(responses: DataFrame, end: datetime | None = None) -> DataFrame
     after the last sample for 80 days, while that start is before the end.
     """
     end = end or datetime.now(UTC)
-    parsed = parse_charts(responses.where(_is_json_object(F.col("body"))))
+    parsed = parse_charts(responses.where(is_json_object(F.col("body"))))
     summary = response_summary(_aligned(_with_prices(parsed)))
     rows = parsed.select("response_id", "coin_id", "attempt", "request_start").join(
         summary.select("response_id", "start_date", "end_date", "frequency"), "response_id", "left"

@@ -226,3 +226,20 @@ def normalize_interest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usable_interest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.usable_interest_responses(_landed(spark, data_dir, "interest_responses"))
+
+
+# --- walks and models ----------------------------------------------------------------
+
+
+def collection_walk(spark: SparkSession, data_dir: str, end: datetime = COLLECTION_END) -> DataFrame:
+    """Each coin's price history walked request by request through the landed responses."""
+    from coinlake.operators.walk import collection_walk as walk
+
+    return walk(_landed(spark, data_dir, "chart_responses"), end)
+
+
+def price_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the next-day price model; train and held-out metrics beside the baseline."""
+    from coinlake.operators.modeling import price_model_training as train
+
+    return train(_prices(spark, data_dir), _trends(spark, data_dir))
