@@ -120,35 +120,54 @@ def response_summary(aligned: DataFrame) -> DataFrame:
     """Per response: first and last instant, sample count and first-gap class.
 
     The first gap is between the two earliest aligned rows (by instant, then occurrence):
-    under one day is 'hourly', one day or more 'daily', a single row no class.
+    under one day is 'hourly', one day or more 'daily', a single row no class. One window
+    and one aggregation, both on the response partitioning the rows already have.
     """
     rank = Window.partitionBy("response_id").orderBy("recorded_at", "occurrence")
-    ranked = aligned.withColumn("_n", F.row_number().over(rank))
-    firsts = ranked.where(F.col("_n") <= 2)
-    two = firsts.groupBy("response_id").agg(
-        F.min(F.when(F.col("_n") == 1, F.col("recorded_at"))).alias("_t1"),
-        F.min(F.when(F.col("_n") == 2, F.col("recorded_at"))).alias("_t2"),
-    )
-    stats = aligned.groupBy("response_id", "coin_id").agg(
-        F.min("recorded_at").alias("start_date"),
-        F.max("recorded_at").alias("end_date"),
-        F.count(F.lit(1)).alias("samples"),
+    summary = (
+        aligned.withColumn("_n", F.row_number().over(rank))
+        .groupBy("response_id", "coin_id")
+        .agg(
+            F.min("recorded_at").alias("start_date"),
+            F.max("recorded_at").alias("end_date"),
+            F.count(F.lit(1)).alias("samples"),
+            F.min(F.when(F.col("_n") == 1, F.col("recorded_at"))).alias("_t1"),
+            F.min(F.when(F.col("_n") == 2, F.col("recorded_at"))).alias("_t2"),
+        )
     )
     gap = seconds_between("_t1", "_t2")
-    return stats.join(two, "response_id").select(
+    return summary.select(
         "response_id",
         "coin_id",
         "start_date",
         "end_date",
         "samples",
-        F.when(gap.isNull(), F.lit(None).cast("string"))
-        .when(gap < HOURLY_LIMIT_SECONDS, F.lit("hourly"))
-        .otherwise(F.lit("daily"))
-        .alias("frequency"),
+        _frequency(gap).alias("frequency"),
         gap.alias("first_gap_seconds"),
     )
 
 
+def _frequency(gap_seconds: Column) -> Column:
+    return (
+        F.when(gap_seconds.isNull(), F.lit(None).cast("string"))
+        .when(gap_seconds < HOURLY_LIMIT_SECONDS, F.lit("hourly"))
+        .otherwise(F.lit("daily"))
+    )
+
+
+def with_frequency(aligned: DataFrame) -> DataFrame:
+    """Aligned rows, each with its response's first-gap class (a window, no join)."""
+    whole = (
+        Window.partitionBy("response_id")
+        .orderBy("recorded_at", "occurrence")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    gap = seconds_between(
+        F.first("recorded_at").over(whole), F.nth_value("recorded_at", 2).over(whole)
+    )
+    return aligned.withColumn("frequency", _frequency(gap))
+
+
 def response_ranges(responses: DataFrame) -> DataFrame:
     """First and last sample instant and sample count of each response with prices."""
     summary = response_summary(_aligned(_with_prices(parse_charts(responses))))
@@ -168,10 +187,9 @@ def hourly_price_history(responses: DataFrame, currency: str = "usd") -> DataFra
     contribute; overlapping responses are not de-duplicated here (the fact does that).
     """
     chosen = responses.where(F.lower("currency") == currency.lower())
-    aligned = _aligned(_with_prices(parse_charts(chosen)))
-    hourly = response_summary(aligned).where(F.col("frequency") == "hourly").select("response_id")
+    aligned = with_frequency(_aligned(_with_prices(parse_charts(chosen))))
     c = currency.lower()
-    return aligned.join(hourly, "response_id", "left_semi").select(
+    return aligned.where(F.col("frequency") == "hourly").select(
         F.col("recorded_at").alias("date"),
         F.col("price").alias(f"price_{c}"),
         F.col("market_cap").alias(f"mcap_{c}"),

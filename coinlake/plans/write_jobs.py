@@ -219,4 +219,10 @@ def hourly_price_history(
         path,
         partition_by="coin",
     )
-    return rows
+    return (
+        spark.read.schema(rows.schema)
+        .option("header", True)
+        .option("recursiveFileLookup", True)
+        .option("timestampFormat", csv_files.TIMESTAMP_FORMAT)
+        .csv(path)
+    )
