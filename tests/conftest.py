@@ -59,7 +59,7 @@ def scratch_dir():
 
 
 def duck_query(sql: str, folder: str) -> list[tuple]:
-    """Run reference SQL in DuckDB with each landed table as a view under its name."""
+    """Run SQL in DuckDB with each landed table as a view under its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in LANDED:

@@ -1,4 +1,4 @@
-"""Jobs that write: results against reference SQL, round trips and reruns."""
+"""Jobs that write: results against DuckDB SQL, round trips and reruns."""
 
 import os
 
