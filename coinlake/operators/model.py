@@ -9,7 +9,9 @@ the test suite compares the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinlake.functions import calendar_parts, parse_double, parse_int, parse_timestamp
@@ -56,18 +58,67 @@ def type_trends(trend_rows: DataFrame) -> DataFrame:
     )
 
 
-def coin_metrics_fact(price_rows: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
-    """The price fact: typed rows, one per distinct typed row (NULL = NULL, NaN = NaN).
+def distinct_rows(
+    typed: DataFrame,
+    cluster_by: Sequence[str] = (),
+    derived: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """One row per distinct typed row (NULL = NULL, NaN = NaN).
 
-    The de-duplication shuffle hashes all six columns, instant included, so a coin that
-    holds a large share of the rows is spread over every partition.
+    By default the de-duplication shuffle hashes every column, instant included, so a coin
+    that holds a large share of the rows is spread over every partition. ``derived`` adds
+    columns that are functions of the row (such as its day); ``cluster_by`` hash-partitions
+    on them before de-duplicating, so the join or aggregation that follows on those same
+    columns reuses the partitioning instead of shuffling the fact a second time.
     """
-    return type_prices(price_rows, currency).distinct()
+    if derived:
+        typed = typed.withColumns(dict(derived))
+    if cluster_by:
+        typed = typed.repartition(*cluster_by)
+    return typed.distinct()
+
+
+def coin_metrics_fact(
+    price_rows: DataFrame,
+    currency: str = DEFAULT_CURRENCY,
+    cluster_by: Sequence[str] = (),
+    derived: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """The price fact: landed price rows typed and de-duplicated as whole rows."""
+    return distinct_rows(type_prices(price_rows, currency), cluster_by, derived)
+
+
+def google_trends_fact(
+    trend_rows: DataFrame,
+    cluster_by: Sequence[str] = (),
+    derived: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """The interest fact: landed trend rows typed and de-duplicated as whole rows."""
+    return distinct_rows(type_trends(trend_rows), cluster_by, derived)
+
+
+# Time buckets the joins and daily reports group by, as (column name, expression).
+BUCKETS = {
+    "day": ("day", lambda ts: F.to_date(ts)),
+    "hour": ("hour_start", lambda ts: F.date_trunc("hour", ts)),
+}
+
+
+def bucket_column(grain: str, ts: str = "recorded_at") -> tuple[str, Column]:
+    name, make = BUCKETS[grain]
+    return name, make(F.col(ts))
+
+
+def with_bucket(df: DataFrame, grain: str) -> tuple[DataFrame, str]:
+    """``df`` with its time bucket column (kept if already there), and the column's name."""
+    name, expr = bucket_column(grain)
+    return (df if name in df.columns else df.withColumn(name, expr)), name
 
 
-def google_trends_fact(trend_rows: DataFrame) -> DataFrame:
-    """The interest fact: typed rows, one per distinct typed row."""
-    return type_trends(trend_rows).distinct()
+def clustered_by_bucket(grain: str, *series: str) -> dict:
+    """Fact-builder arguments that cluster the fact by (series..., time bucket)."""
+    name, expr = bucket_column(grain)
+    return {"cluster_by": (*series, name), "derived": {name: expr}}
 
 
 def with_calendar(df: DataFrame, ts: str = "recorded_at") -> DataFrame:

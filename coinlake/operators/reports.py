@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from coinlake.functions import keyword_contains, missing_to_null
 from coinlake.operators.joins import TOKEN
-from coinlake.operators.model import with_facts_sql
+from coinlake.operators.model import with_bucket, with_facts_sql
 from coinlake.operators.series import consecutive_instants, hours_between
 
 
@@ -177,9 +177,9 @@ def daily_price_bars(coin_metrics: DataFrame) -> DataFrame:
     Open and close are the prices at the day's first and last instant, the smallest
     price when several rows share that instant; all five are one partial aggregation.
     """
+    prices, day = with_bucket(_usable_prices(coin_metrics), "day")
     return (
-        _usable_prices(coin_metrics)
-        .groupBy("coin_id", F.to_date("recorded_at").alias("day"))
+        prices.groupBy("coin_id", day)
         .agg(
             F.min(F.struct("recorded_at", "price")).alias("_open"),
             F.max(F.struct(F.col("recorded_at"), (-F.col("price")).alias("neg"))).alias("_close"),
@@ -201,14 +201,17 @@ def daily_price_bars(coin_metrics: DataFrame) -> DataFrame:
 
 def daily_interest(google_trends: DataFrame) -> DataFrame:
     """Mean score and scored hours per coin, keyword and UTC day."""
-    return (
+    scored, day = with_bucket(
         google_trends.where(
             F.col("coin_id").isNotNull()
             & F.col("keyword").isNotNull()
             & F.col("recorded_at").isNotNull()
             & F.col("trend_value").isNotNull()
-        )
-        .groupBy("coin_id", "keyword", F.to_date("recorded_at").alias("day"))
+        ),
+        "day",
+    )
+    return (
+        scored.groupBy("coin_id", "keyword", day)
         .agg(F.avg("trend_value").alias("mean_value"), F.count(F.lit(1)).alias("hours"))
     )
 
@@ -219,15 +222,17 @@ def _daily_price_and_token(coin_metrics: DataFrame, google_trends: DataFrame) ->
     Both facts are stacked into one table of (coin, day, price, score) and aggregated
     once, instead of aggregating each and joining the results.
     """
-    prices = _usable_prices(coin_metrics).select(
+    prices, day = with_bucket(_usable_prices(coin_metrics), "day")
+    prices = prices.select(
         "coin_id",
-        F.to_date("recorded_at").alias("day"),
+        day,
         F.col("price").alias("_price"),
         F.lit(None).cast("int").alias("_score"),
     )
-    scores = _token_scores(google_trends).select(
+    scores, _ = with_bucket(_token_scores(google_trends), "day")
+    scores = scores.select(
         "coin_id",
-        F.to_date("recorded_at").alias("day"),
+        day,
         F.lit(None).cast("double").alias("_price"),
         F.col("trend_value").alias("_score"),
     )

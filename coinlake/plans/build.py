@@ -3,6 +3,8 @@
 1. The coins dimension and both facts are built and cut from their lineage with a
    reliable checkpoint in the shared folder, so the raw inputs are read and
    de-duplicated once, and a lost executor never forces a re-read of the raw zone.
+   Each fact is de-duplicated on the partitioning of its gate's key, so the gate
+   aggregates without a second shuffle.
 2. The time table is built from the checkpointed facts.
 3. Both gates run over the checkpointed facts; only their report rows reach the driver.
 4. Only when no fatal rule fails are all four tables overwritten. A failed gate writes
@@ -50,8 +52,12 @@ def build_lake(
     spark = price_rows.sparkSession
     tables = {
         "coins": reliable_checkpoint(model.coins_dim(coin_meta)),
-        "coin_metrics": reliable_checkpoint(model.coin_metrics_fact(price_rows)),
-        "google_trends": reliable_checkpoint(model.google_trends_fact(trend_rows)),
+        "coin_metrics": reliable_checkpoint(
+            model.coin_metrics_fact(price_rows, cluster_by=quality.PRICE_KEY)
+        ),
+        "google_trends": reliable_checkpoint(
+            model.google_trends_fact(trend_rows, cluster_by=quality.TREND_KEY)
+        ),
     }
     tables["time"] = reliable_checkpoint(
         model.time_dim(tables["coin_metrics"], tables["google_trends"])

@@ -13,14 +13,16 @@ from coinlake.session import use_lake_time_zone
 from coinlake.sources import landed
 
 
-def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def _prices(spark: SparkSession, data_dir: str, **clustering) -> DataFrame:
+    """The price fact; ``clustering`` (see ``model.clustered_by_bucket``) partitions it
+    for the join or aggregation that follows."""
     use_lake_time_zone(spark)
-    return model.coin_metrics_fact(landed.price_rows(spark, data_dir))
+    return model.coin_metrics_fact(landed.price_rows(spark, data_dir), **clustering)
 
 
-def _trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def _trends(spark: SparkSession, data_dir: str, **clustering) -> DataFrame:
     use_lake_time_zone(spark)
-    return model.google_trends_fact(landed.trend_rows(spark, data_dir))
+    return model.google_trends_fact(landed.trend_rows(spark, data_dir), **clustering)
 
 
 def _coins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,26 +55,36 @@ def time_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_coin_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price gate's report (``quality.enforce`` raises on it when a rule fails)."""
-    return quality.check_coin_metrics(_prices(spark, data_dir))
+    return quality.check_coin_metrics(_prices(spark, data_dir, cluster_by=quality.PRICE_KEY))
 
 
 def check_google_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interest gate's report."""
-    return quality.check_google_trends(_trends(spark, data_dir))
+    return quality.check_google_trends(_trends(spark, data_dir, cluster_by=quality.TREND_KEY))
 
 
-def price_vs_interest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagship: 'token' interest beside every price sample of the same coin and UTC day."""
-    return joins.price_vs_interest_daily(
-        _prices(spark, data_dir), _trends(spark, data_dir), _coins(spark, data_dir)
+def _price_vs_interest(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
+    by_bucket = model.clustered_by_bucket(grain, "coin_id")
+    return joins.price_vs_interest(
+        _prices(spark, data_dir, **by_bucket),
+        _trends(spark, data_dir, **by_bucket),
+        _coins(spark, data_dir),
+        grain,
     )
 
 
+def price_vs_interest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagship: 'token' interest beside every price sample of the same coin and UTC day.
+
+    Each fact is shuffled once, on (coin_id, day), and de-duplicated there; the join then
+    runs on that partitioning with no further exchange.
+    """
+    return _price_vs_interest(spark, data_dir, "day")
+
+
 def price_vs_interest_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """'token' interest beside price samples of the same coin and UTC hour."""
-    return joins.price_vs_interest_hourly(
-        _prices(spark, data_dir), _trends(spark, data_dir), _coins(spark, data_dir)
-    )
+    return _price_vs_interest(spark, data_dir, "hour")
 
 
 def earliest_joined_rows(spark: SparkSession, data_dir: str) -> DataFrame:

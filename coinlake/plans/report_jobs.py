@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinlake.operators import charts, collection, documents, profiles, reports
+from coinlake.operators import charts, collection, documents, model, profiles, reports
 from coinlake.operators.collection import UTC
 from coinlake.plans.lake_jobs import _coins, _prices, _trends
 from coinlake.session import use_lake_time_zone
@@ -43,12 +43,21 @@ def coins_without_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _by_coin_day() -> dict:
+    """Facts partitioned for a grouping by coin and UTC day (one shuffle for both steps)."""
+    return model.clustered_by_bucket("day", "coin_id")
+
+
 def duplicate_price_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.duplicate_price_keys(_prices(spark, data_dir))
+    return reports.duplicate_price_keys(
+        _prices(spark, data_dir, cluster_by=("coin_id", "recorded_at"))
+    )
 
 
 def duplicate_trend_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.duplicate_trend_keys(_trends(spark, data_dir))
+    return reports.duplicate_trend_keys(
+        _trends(spark, data_dir, cluster_by=("coin_id", "recorded_at", "keyword"))
+    )
 
 
 def normalize_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,19 +83,23 @@ def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_price_bars(_prices(spark, data_dir))
+    return reports.daily_price_bars(_prices(spark, data_dir, **_by_coin_day()))
 
 
 def daily_interest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_interest(_trends(spark, data_dir))
+    return reports.daily_interest(_trends(spark, data_dir, **_by_coin_day()))
 
 
 def daily_price_interest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_price_interest(_prices(spark, data_dir), _trends(spark, data_dir))
+    return reports.daily_price_interest(
+        _prices(spark, data_dir, **_by_coin_day()), _trends(spark, data_dir, **_by_coin_day())
+    )
 
 
 def interest_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.interest_price_correlation(_prices(spark, data_dir), _trends(spark, data_dir))
+    return reports.interest_price_correlation(
+        _prices(spark, data_dir, **_by_coin_day()), _trends(spark, data_dir, **_by_coin_day())
+    )
 
 
 def coin_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
