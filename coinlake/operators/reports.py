@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from coinlake.functions import keyword_contains, missing_to_null
 from coinlake.operators.joins import TOKEN
 from coinlake.operators.model import with_bucket, with_facts_sql
-from coinlake.operators.series import consecutive_instants, hours_between
+from coinlake.operators.series import (
+    bucket_edges,
+    bucketed_instants,
+    consecutive_instants,
+    hours_between,
+    pairs_of,
+)
 
 
 def _usable_prices(coin_metrics: DataFrame) -> DataFrame:
@@ -216,20 +222,22 @@ def daily_interest(google_trends: DataFrame) -> DataFrame:
     )
 
 
-def _daily_price_and_token(coin_metrics: DataFrame, google_trends: DataFrame) -> DataFrame:
-    """Per (coin, day): mean usable price and mean 'token' score, in one shuffle.
+def _daily_price_and_token(
+    coin_metrics: DataFrame, google_trends: DataFrame, grain: str = "day"
+) -> DataFrame:
+    """Per (coin, day or hour): mean usable price and mean 'token' score, in one shuffle.
 
-    Both facts are stacked into one table of (coin, day, price, score) and aggregated
+    Both facts are stacked into one table of (coin, bucket, price, score) and aggregated
     once, instead of aggregating each and joining the results.
     """
-    prices, day = with_bucket(_usable_prices(coin_metrics), "day")
+    prices, day = with_bucket(_usable_prices(coin_metrics), grain)
     prices = prices.select(
         "coin_id",
         day,
         F.col("price").alias("_price"),
         F.lit(None).cast("int").alias("_score"),
     )
-    scores, _ = with_bucket(_token_scores(google_trends), "day")
+    scores, _ = with_bucket(_token_scores(google_trends), grain)
     scores = scores.select(
         "coin_id",
         day,
@@ -238,7 +246,7 @@ def _daily_price_and_token(coin_metrics: DataFrame, google_trends: DataFrame) ->
     )
     return (
         prices.unionByName(scores)
-        .groupBy("coin_id", "day")
+        .groupBy("coin_id", day)
         .agg(
             F.avg("_price").alias("mean_price"),
             F.count("_price").alias("price_samples"),
@@ -253,6 +261,48 @@ def daily_price_interest(coin_metrics: DataFrame, google_trends: DataFrame) -> D
     return _daily_price_and_token(coin_metrics, google_trends)
 
 
+def hourly_price_interest(coin_metrics: DataFrame, google_trends: DataFrame) -> DataFrame:
+    """One row per coin and UTC hour: mean price beside mean 'token' interest, no fan-out."""
+    return _daily_price_and_token(coin_metrics, google_trends, "hour")
+
+
+def interest_lead_correlation(coin_metrics: DataFrame, google_trends: DataFrame) -> DataFrame:
+    """Per coin, how a day's mean 'token' interest relates to the next day's price change.
+
+    Pairs each day that has both a mean price and a mean 'token' score with the log change
+    of the mean price to the next calendar day. The window runs per coin over its daily
+    rows, a table of one row per coin and day. NULL correlation below three pairs or
+    without variation.
+    """
+    daily = _daily_price_and_token(coin_metrics, google_trends).where(
+        F.col("mean_price").isNotNull() & (F.col("mean_price") > 0)
+    )
+    by_day = Window.partitionBy("coin_id").orderBy("day")
+    change = F.log(F.lead("mean_price").over(by_day)) - F.log("mean_price")
+    next_day = F.datediff(F.lead("day").over(by_day), F.col("day")) == 1
+    pairs = daily.select(
+        "coin_id",
+        F.col("mean_token_interest").alias("x"),
+        F.when(next_day, change).alias("y"),
+    ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return (
+        pairs.groupBy("coin_id")
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.corr("x", "y").alias("_corr"),
+            F.var_pop("x").alias("_vx"),
+            F.var_pop("y").alias("_vy"),
+        )
+        .select(
+            "coin_id",
+            "days",
+            F.when(
+                (F.col("days") >= 3) & (F.col("_vx") > 0) & (F.col("_vy") > 0), F.col("_corr")
+            ).alias("correlation"),
+        )
+    )
+
+
 def interest_price_correlation(coin_metrics: DataFrame, google_trends: DataFrame) -> DataFrame:
     """Per coin, Pearson correlation of daily mean 'token' interest and daily mean price.
 
@@ -280,17 +330,24 @@ def interest_price_correlation(coin_metrics: DataFrame, google_trends: DataFrame
 
 
 def coin_coverage_report(coin_metrics: DataFrame) -> DataFrame:
-    """Span, sample count, distinct instants, days covered and largest gap per coin."""
+    """Span, sample count, distinct instants, days covered and largest gap per coin.
+
+    Built on the per-(coin, day) distinct instants: the fact is shuffled once; rows,
+    instants, days and span come from the per-day edges (one row per coin and day), and
+    the largest gap from consecutive instants inside and across days.
+    """
     valid = coin_metrics.where(F.col("coin_id").isNotNull() & F.col("recorded_at").isNotNull())
-    stats = valid.groupBy("coin_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("recorded_at").alias("instants"),
-        F.min("recorded_at").alias("first_recorded_at"),
-        F.max("recorded_at").alias("last_recorded_at"),
-        F.count_distinct(F.to_date("recorded_at")).alias("days_covered"),
+    instants = bucketed_instants(valid, ["coin_id"])
+    edges = bucket_edges(instants, ["coin_id"])
+    stats = edges.groupBy("coin_id").agg(
+        F.sum("_rows").alias("rows"),
+        F.sum("_instants").alias("instants"),
+        F.min("_first").alias("first_recorded_at"),
+        F.max("_last").alias("last_recorded_at"),
+        F.count(F.lit(1)).alias("days_covered"),
     )
     gaps = (
-        consecutive_instants(valid, ["coin_id"])
+        pairs_of(instants, edges, ["coin_id"])
         .groupBy("coin_id")
         .agg(F.max(hours_between("prev_at", "next_at")).alias("max_gap_hours"))
     )
@@ -442,6 +499,41 @@ FROM p FULL JOIN t ON p.coin_id = t.coin_id AND p.day = t.day
 """
 )
 
+HOURLY_PRICE_INTEREST_SQL = with_facts_sql(
+    f"""
+, p AS (SELECT coin_id, date_trunc('hour', recorded_at) AS hour_start, avg(price) AS mp,
+               count(*) AS np FROM ({_USABLE_PRICES}) GROUP BY 1, 2),
+  t AS (SELECT coin_id, date_trunc('hour', recorded_at) AS hour_start, avg(trend_value) AS mt,
+               count(*) AS nt FROM ({_TOKEN_SCORES}) GROUP BY 1, 2)
+SELECT coalesce(p.coin_id, t.coin_id) AS coin_id, coalesce(p.hour_start, t.hour_start) AS hour_start,
+       p.mp AS mean_price, coalesce(p.np, 0) AS price_samples,
+       t.mt AS mean_token_interest, coalesce(t.nt, 0) AS interest_hours
+FROM p FULL JOIN t ON p.coin_id = t.coin_id AND p.hour_start = t.hour_start
+"""
+)
+
+INTEREST_LEAD_CORRELATION_SQL = with_facts_sql(
+    f"""
+, p AS (SELECT coin_id, CAST(recorded_at AS DATE) AS day, avg(price) AS mp
+        FROM ({_USABLE_PRICES}) GROUP BY 1, 2),
+  t AS (SELECT coin_id, CAST(recorded_at AS DATE) AS day, avg(trend_value) AS mt
+        FROM ({_TOKEN_SCORES}) GROUP BY 1, 2),
+  d AS (SELECT coalesce(p.coin_id, t.coin_id) AS coin_id, coalesce(p.day, t.day) AS day,
+               p.mp, t.mt
+        FROM p FULL JOIN t ON p.coin_id = t.coin_id AND p.day = t.day),
+  s AS (SELECT coin_id, day, mp, mt,
+               lead(mp) OVER (PARTITION BY coin_id ORDER BY day) AS next_mp,
+               lead(day) OVER (PARTITION BY coin_id ORDER BY day) AS next_day
+        FROM d WHERE mp IS NOT NULL AND mp > 0),
+  j AS (SELECT coin_id, mt AS x, ln(next_mp) - ln(mp) AS y FROM s
+        WHERE mt IS NOT NULL AND next_day - day = 1)
+SELECT coin_id, count(*) AS days,
+       CASE WHEN count(*) >= 3 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END
+         AS correlation
+FROM j GROUP BY coin_id
+"""
+)
+
 INTEREST_PRICE_CORRELATION_SQL = with_facts_sql(
     f"""
 , p AS (SELECT coin_id, CAST(recorded_at AS DATE) AS day, avg(price) AS y

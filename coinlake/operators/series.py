@@ -15,29 +15,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def consecutive_instants(
+def bucketed_instants(
     df: DataFrame, keys: Sequence[str], ts: str = "recorded_at", bucket: str = "day"
 ) -> DataFrame:
-    """Each pair of consecutive distinct non-NULL instants per series.
+    """Distinct non-NULL instants per series with their row count ``n``.
 
-    Returns ``keys..., prev_at, next_at``. NULL keys form their own series.
+    Rows are hash-partitioned once on (series, bucket); every later window or aggregation
+    keyed by (series, bucket) reuses that partitioning.
     """
     keys = list(keys)
-    instants = (
+    return (
         df.select(*keys, ts)
         .where(F.col(ts).isNotNull())
         .withColumn("_bucket", F.date_trunc(bucket, ts))
         .repartition(*keys, "_bucket")
-        .dropDuplicates([*keys, "_bucket", ts])
+        .groupBy(*keys, "_bucket", ts)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def bucket_edges(instants: DataFrame, keys: Sequence[str], ts: str = "recorded_at") -> DataFrame:
+    """Per (series, bucket): rows, distinct instants, first and last instant."""
+    return instants.groupBy(*keys, "_bucket").agg(
+        F.sum("n").alias("_rows"),
+        F.count(F.lit(1)).alias("_instants"),
+        F.min(ts).alias("_first"),
+        F.max(ts).alias("_last"),
     )
+
+
+def pairs_of(instants: DataFrame, edges: DataFrame, keys: Sequence[str], ts: str = "recorded_at") -> DataFrame:
+    """Consecutive pairs inside buckets (window over series x bucket) and across buckets
+    (window over the per-bucket edges of each series)."""
+    keys = list(keys)
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(ts)
     inside = instants.select(
         *keys, F.col(ts).alias("prev_at"), F.lead(ts).over(in_bucket).alias("next_at")
     ).where(F.col("next_at").isNotNull())
-
-    edges = instants.groupBy(*keys, "_bucket").agg(
-        F.min(ts).alias("_first"), F.max(ts).alias("_last")
-    )
     across_buckets = Window.partitionBy(*keys).orderBy("_bucket")
     across = edges.select(
         *keys,
@@ -47,6 +61,17 @@ def consecutive_instants(
     return inside.unionByName(across)
 
 
+def consecutive_instants(
+    df: DataFrame, keys: Sequence[str], ts: str = "recorded_at", bucket: str = "day"
+) -> DataFrame:
+    """Each pair of consecutive distinct non-NULL instants per series.
+
+    Returns ``keys..., prev_at, next_at``. NULL keys form their own series.
+    """
+    instants = bucketed_instants(df, keys, ts, bucket)
+    return pairs_of(instants, bucket_edges(instants, keys, ts), keys, ts)
+
+
 def hours_between(earlier: Column | str, later: Column | str) -> Column:
     """Exact difference in hours (microsecond precision) as a double."""
     e = F.col(earlier) if isinstance(earlier, str) else earlier

@@ -96,6 +96,21 @@ def daily_price_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hourly_price_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin and UTC hour: mean price beside mean 'token' interest."""
+    by_coin_hour = model.clustered_by_bucket("hour", "coin_id")
+    return reports.hourly_price_interest(
+        _prices(spark, data_dir, **by_coin_hour), _trends(spark, data_dir, **by_coin_hour)
+    )
+
+
+def interest_lead_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin: correlation of a day's 'token' interest with the next day's price change."""
+    return reports.interest_lead_correlation(
+        _prices(spark, data_dir, **_by_coin_day()), _trends(spark, data_dir, **_by_coin_day())
+    )
+
+
 def interest_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.interest_price_correlation(
         _prices(spark, data_dir, **_by_coin_day()), _trends(spark, data_dir, **_by_coin_day())
