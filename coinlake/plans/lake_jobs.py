@@ -93,18 +93,22 @@ def earliest_joined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_keyword_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interest rows whose keyword contains 'token' (case-sensitive)."""
     return joins.token_keyword_trends(_trends(spark, data_dir))
 
 
 def trends_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interest rows with the calendar parts of their instant."""
     return joins.trends_with_calendar(_trends(spark, data_dir))
 
 
 def metrics_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price rows with the calendar parts of their instant."""
     return joins.metrics_with_calendar(_prices(spark, data_dir))
 
 
 def metrics_with_coin_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price rows with the coin's ticker and name; coins without metadata drop out."""
     return joins.metrics_with_coin_names(_prices(spark, data_dir), _coins(spark, data_dir))
 
 

@@ -32,12 +32,14 @@ def _landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def orphan_fact_coins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact coins with no metadata row, and the fact rows each would lose in joins."""
     return reports.orphan_fact_coins(
         _prices(spark, data_dir), _trends(spark, data_dir), _coins(spark, data_dir)
     )
 
 
 def coins_without_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension coins with neither price nor interest rows."""
     return reports.coins_without_facts(
         _coins(spark, data_dir), _prices(spark, data_dir), _trends(spark, data_dir)
     )
@@ -49,48 +51,58 @@ def _by_coin_day() -> dict:
 
 
 def duplicate_price_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(coin, instant) keys with several price rows, and how many prices they disagree on."""
     return reports.duplicate_price_keys(
         _prices(spark, data_dir, cluster_by=("coin_id", "recorded_at"))
     )
 
 
 def duplicate_trend_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(coin, instant, keyword) keys with several scores, and the score spread."""
     return reports.duplicate_trend_keys(
         _trends(spark, data_dir, cluster_by=("coin_id", "recorded_at", "keyword"))
     )
 
 
 def normalize_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata rows with the words '', 'nan' and 'NA' turned into NULL."""
     return reports.normalize_missing_values(
         _landed(spark, data_dir, "coin_meta"), MISSING_VALUE_TOKENS
     )
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed interest rows per coin and keyword, per coin, and in total."""
     return reports.ingest_counts(_landed(spark, data_dir, "trend_rows"))
 
 
 def running_ingest_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative landed price rows, file by file in landing order."""
     return reports.running_ingest_total(_landed(spark, data_dir, "price_rows"))
 
 
 def shared_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers held by several coins, whose search keywords collide."""
     return reports.shared_tickers(_coins(spark, data_dir))
 
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows at each coin's latest price instant."""
     return reports.latest_prices(_prices(spark, data_dir))
 
 
 def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily open, high, low, close and sample count per coin."""
     return reports.daily_price_bars(_prices(spark, data_dir, **_by_coin_day()))
 
 
 def daily_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean score and scored hours per coin and keyword."""
     return reports.daily_interest(_trends(spark, data_dir, **_by_coin_day()))
 
 
 def daily_price_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin and UTC day: mean price beside mean 'token' interest."""
     return reports.daily_price_interest(
         _prices(spark, data_dir, **_by_coin_day()), _trends(spark, data_dir, **_by_coin_day())
     )
@@ -112,20 +124,24 @@ def interest_lead_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interest_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin: correlation of daily 'token' interest with the daily mean price."""
     return reports.interest_price_correlation(
         _prices(spark, data_dir, **_by_coin_day()), _trends(spark, data_dir, **_by_coin_day())
     )
 
 
 def coin_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin: rows, instants, span, days covered and largest gap."""
     return reports.coin_coverage_report(_prices(spark, data_dir))
 
 
 def price_gaps(spark: SparkSession, data_dir: str, threshold_hours: float = 2.0) -> DataFrame:
+    """Holes longer than a threshold in each coin's price series."""
     return reports.price_gaps(_prices(spark, data_dir), threshold_hours)
 
 
 def trend_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing hours in each coin-keyword interest series."""
     return reports.trend_gaps(_trends(spark, data_dir))
 
 
@@ -151,14 +167,17 @@ def lake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_lake_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULLs and approximate distinct values of every fact column."""
     return profiles.approx_lake_profile(_prices(spark, data_dir), _trends(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentile price per coin."""
     return profiles.approx_price_quantiles(_prices(spark, data_dir))
 
 
 def approx_daily_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct scored keywords and exact rows per UTC day."""
     return profiles.approx_daily_keywords(_trends(spark, data_dir))
 
 
@@ -166,14 +185,17 @@ def approx_daily_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watchlist_coins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coins to collect, each once, in collection order."""
     return collection.watchlist_coins(_landed(spark, data_dir, "watchlists"))
 
 
 def expand_keywords(spark: SparkSession, data_dir: str, end: datetime = COLLECTION_END) -> DataFrame:
+    """Two search terms per coin and ticker over the collection range."""
     return collection.expand_keywords(_coins(spark, data_dir), collection.TREND_HISTORY_START, end)
 
 
 def backfill_windows(spark: SparkSession, data_dir: str, end: datetime = COLLECTION_END) -> DataFrame:
+    """Consecutive 80-day price request windows per watched coin."""
     return collection.backfill_windows(
         _landed(spark, data_dir, "watchlists"), collection.PRICE_HISTORY_START, end
     )
@@ -182,12 +204,14 @@ def backfill_windows(spark: SparkSession, data_dir: str, end: datetime = COLLECT
 def price_request_params(
     spark: SparkSession, data_dir: str, end: datetime = COLLECTION_END, currency: str = "USD"
 ) -> DataFrame:
+    """Market-chart request parameters of the backfill windows."""
     return collection.price_request_params(backfill_windows(spark, data_dir, end), currency)
 
 
 def resume_price_collection(
     spark: SparkSession, data_dir: str, end: datetime = COLLECTION_END
 ) -> DataFrame:
+    """Where price collection resumes per watched coin."""
     return collection.resume_price_collection(
         _landed(spark, data_dir, "watchlists"),
         _prices(spark, data_dir),
@@ -199,6 +223,7 @@ def resume_price_collection(
 def resume_trend_collection(
     spark: SparkSession, data_dir: str, end: datetime = COLLECTION_END
 ) -> DataFrame:
+    """Where interest collection resumes per coin and keyword."""
     return collection.resume_trend_collection(
         expand_keywords(spark, data_dir, end), _trends(spark, data_dir)
     )
@@ -221,38 +246,47 @@ def collection_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per element of each market-chart series."""
     return charts.chart_samples(_landed(spark, data_dir, "chart_responses"))
 
 
 def align_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price, market-cap and volume series aligned on (instant, occurrence)."""
     return charts.align_chart_series(_landed(spark, data_dir, "chart_responses"))
 
 
 def response_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last instant and sample count per market-chart response."""
     return charts.response_ranges(_landed(spark, data_dir, "chart_responses"))
 
 
 def response_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly or daily class of each market-chart response by its first gap."""
     return charts.response_frequency(_landed(spark, data_dir, "chart_responses"))
 
 
 def usable_chart_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market-chart responses marked usable, or the reason they are not."""
     return charts.usable_chart_responses(_landed(spark, data_dir, "chart_responses"))
 
 
 def next_windows(spark: SparkSession, data_dir: str, end: datetime = COLLECTION_END) -> DataFrame:
+    """The follow-up request for each answered market-chart request."""
     return charts.next_windows(_landed(spark, data_dir, "chart_responses"), end)
 
 
 def parse_coin_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten metadata fields of every good coin document."""
     return documents.parse_coin_docs(_landed(spark, data_dir, "coin_docs"))
 
 
 def normalize_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search-interest responses as long rows of date, score and keyword."""
     return documents.normalize_interest(_landed(spark, data_dir, "interest_responses"))
 
 
 def usable_interest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search-interest responses marked usable, or the reason they are not."""
     return documents.usable_interest_responses(_landed(spark, data_dir, "interest_responses"))
 
 

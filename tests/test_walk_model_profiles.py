@@ -177,3 +177,38 @@ def test_raw_csv_layout_reads_as_the_landed_tables(spark, scratch_dir):
     out = os.path.join(scratch_dir, "prices")
     csv_files.write_csv(prices.withColumn("coin", F.col("coin_id")), out, partition_by="coin")
     assert_same_bag(csv_files.read_prices_csv(spark, out).collect(), prices.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_joining_the_time_table_equals_computing_the_parts(spark, folder):
+    from coinlake.operators import joins
+
+    path = data_dir(folder)
+    time = lake_jobs.time_dim(spark, path)
+    prices = lake_jobs.coin_metrics_fact(spark, path)
+    trends = lake_jobs.google_trends_fact(spark, path)
+    assert_same_bag(
+        joins.join_time(prices, time).select(*joins.metrics_with_calendar(prices).columns).collect(),
+        joins.metrics_with_calendar(prices).collect(),
+    )
+    assert_same_bag(
+        joins.join_time(trends, time).collect(), joins.trends_with_calendar(trends).collect()
+    )
+
+
+def test_trend_csv_with_blank_index_header(spark, scratch_dir):
+    # made-up trend file in the collector's layout: the row index column has no name
+    text = (
+        ",date,keyword_interest,keyword,coin_id\n"
+        "0,2022-01-02 00:00:00,40,alp token,alpha\n"
+        "1,2022-01-02 01:00:00,55.0,alp token,alpha\n"
+        "2,2022-01-02 02:00:00,,alp token,alpha\n"
+    )
+    folder = os.path.join(scratch_dir, "google_trends_data")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "alpha-alptoken-2022-1-2.csv"), "w") as f:
+        f.write(text)
+    rows = csv_files.read_trends_csv(spark, folder)
+    assert rows.columns == ["_c0", "date", "keyword_interest", "keyword", "coin_id"]
+    typed = model.google_trends_fact(rows).orderBy("recorded_at").collect()
+    assert [r.trend_value for r in typed] == [40, 55, None]
