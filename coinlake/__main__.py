@@ -4,6 +4,9 @@
     python -m coinlake run price_vs_interest_daily /data/landed --show 20
     python -m coinlake run daily_price_bars /data/landed --write /data/reports/bars
     python -m coinlake run build_lake /data/landed --out /data/lake
+    python -m coinlake stream prices /data/landing/prices /data/lake/coin_metrics /data/ckpt/prices
+    python -m coinlake stream join /data/landing/prices /data/lake/joined /data/ckpt/join \
+        --trend-landing /data/landing/trends --coin-meta /data/landed/coin_meta.parquet
 
 The Spark session comes from the environment (``spark-submit`` settings or defaults).
 """
@@ -44,8 +47,21 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="output folder for jobs that write")
     run.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     run.add_argument("--write", help="write the result here as Parquet instead of printing")
+    stream = sub.add_parser("stream", help="run a stream over a landing folder")
+    stream.add_argument("kind", choices=["prices", "trends", "counts", "history", "join"])
+    stream.add_argument("landing_dir", help="folder the landed Parquet files arrive in")
+    stream.add_argument("out_dir", help="store the stream writes to")
+    stream.add_argument("checkpoint_dir", help="the stream's checkpoint folder")
+    stream.add_argument("--trend-landing", help="landing folder of trend rows (join)")
+    stream.add_argument("--coin-meta", help="landed coin metadata table (join)")
+    stream.add_argument(
+        "--available-now", action="store_true", help="process what has landed, then stop"
+    )
     args = parser.parse_args(argv)
 
+    if args.command == "stream":
+        return _stream(parser, args)
+
     catalog = jobs()
     if args.command == "list":
         for name in sorted(catalog):
@@ -66,5 +82,31 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _stream(parser: argparse.ArgumentParser, args) -> int:
+    from coinlake.operators.model import coins_dim
+    from coinlake.schemas import RAW_META
+    from coinlake.streaming import ingest
+
+    spark = SparkSession.builder.appName(f"coinlake-stream-{args.kind}").getOrCreate()
+    now = args.available_now
+    if args.kind in ("prices", "trends"):
+        query = ingest.start_fact_ingest(
+            spark, args.landing_dir, args.out_dir, args.checkpoint_dir, args.kind, now
+        )
+    elif args.kind == "counts":
+        query = ingest.start_ingest_counts(spark, args.landing_dir, args.out_dir, args.checkpoint_dir, now)
+    elif args.kind == "history":
+        query = ingest.start_price_history(spark, args.landing_dir, args.out_dir, args.checkpoint_dir, now)
+    else:
+        if not (args.trend_landing and args.coin_meta):
+            parser.error("join needs --trend-landing and --coin-meta")
+        coins = coins_dim(spark.read.schema(RAW_META).parquet(args.coin_meta))
+        query = ingest.start_interest_join_hourly(
+            spark, args.landing_dir, args.trend_landing, coins, args.out_dir, args.checkpoint_dir, now
+        )
+    query.awaitTermination()
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())
