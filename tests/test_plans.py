@@ -6,7 +6,7 @@ import io
 import pytest
 
 from coinlake.plans import lake_jobs, report_jobs
-from conftest import data_dir
+from helpers import data_dir
 
 LAZY_JOBS = {
     **{n: getattr(lake_jobs, n) for n in (

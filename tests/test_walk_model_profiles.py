@@ -12,7 +12,7 @@ from coinlake import schemas
 from coinlake.operators import model, profiles, walk
 from coinlake.plans import lake_jobs, report_jobs
 from coinlake.sources import csv_files, landed
-from conftest import assert_same_bag, data_dir, duck_query
+from helpers import assert_same_bag, data_dir, duck_query
 
 UTC = timezone.utc
 END = datetime(2025, 1, 1, tzinfo=UTC)

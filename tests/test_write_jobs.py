@@ -10,7 +10,7 @@ from coinlake.functions import parse_double, parse_timestamp
 from coinlake.operators import documents, incremental, model, quality
 from coinlake.plans import build, write_jobs
 from coinlake.sources import csv_files, landed, lake
-from conftest import assert_same_bag, data_dir, duck_query
+from helpers import assert_same_bag, data_dir, duck_query
 
 CUTOFF = "2024-07-01 00:00:00"
 FOLDERS = ["sf0.001", "odd"]
