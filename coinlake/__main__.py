@@ -76,7 +76,7 @@ def main(argv: list[str] | None = None) -> int:
     kwargs = {"out_dir": args.out} if args.out and "out_dir" in inspect.signature(job).parameters else {}
     result = job(spark, args.data_dir, **kwargs)
     if args.write:
-        result.write.mode("overwrite").parquet(args.write)
+        result.write.mode("errorifexists").parquet(args.write)
     elif args.show:
         result.show(args.show, truncate=False)
     return 0

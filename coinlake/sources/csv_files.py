@@ -54,9 +54,12 @@ def read_trends_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Header CSV with quoted free text; one folder per value of ``partition_by``."""
+    """Header CSV with quoted free text; one folder per value of ``partition_by``.
+
+    The target folder must not exist yet: an export never deletes files it did not make.
+    """
     writer = (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

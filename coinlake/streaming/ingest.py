@@ -156,8 +156,9 @@ def start_ingest_counts(
 ) -> StreamingQuery:
     """Live per-coin count of landed price rows and the latest landing instant.
 
-    A streaming aggregation whose state is one row per coin; every trigger rewrites the
-    small result table whole (complete output), which is idempotent on replay.
+    A streaming aggregation whose state is one row per coin. Every trigger stores the
+    complete, small result as its own ``_batch`` partition (a replayed batch replaces only
+    its own partition); readers take the latest batch.
     """
     counts = (
         read_landing(spark, landing_dir, schemas.PRICE_ROWS)
@@ -166,7 +167,13 @@ def start_ingest_counts(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        (
+            batch.withColumn(BATCH, F.lit(batch_id).cast("int"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(out_dir)
+        )
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -178,7 +185,12 @@ def start_ingest_counts(
 
 
 def read_ingest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(INGEST_COUNTS).parquet(out_dir)
+    """The counts of the latest trigger."""
+    stored = spark.read.schema(
+        StructType(INGEST_COUNTS.fields + [StructField(BATCH, IntegerType())])
+    ).parquet(out_dir)
+    latest = stored.agg(F.max(BATCH).alias(BATCH))
+    return stored.join(latest, BATCH, "left_semi").select(*INGEST_COUNTS.names)
 
 
 _TAGGED = StructType(
