@@ -25,6 +25,20 @@ def _trends(spark: SparkSession, data_dir: str, **clustering) -> DataFrame:
     return model.google_trends_fact(landed.trend_rows(spark, data_dir), **clustering)
 
 
+def _typed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed price rows *without* de-duplication, for jobs whose result depends only on
+    instants, maxima or sets of keys, which repeated rows do not change. Skips the
+    fact's full shuffle."""
+    use_lake_time_zone(spark)
+    return model.type_prices(landed.price_rows(spark, data_dir))
+
+
+def _typed_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trend rows without de-duplication (see ``_typed_prices``)."""
+    use_lake_time_zone(spark)
+    return model.type_trends(landed.trend_rows(spark, data_dir))
+
+
 def _coins(spark: SparkSession, data_dir: str) -> DataFrame:
     use_lake_time_zone(spark)
     return model.coins_dim(landed.coin_meta(spark, data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinlake.operators import charts, collection, documents, model, profiles, reports
 from coinlake.operators.collection import UTC
-from coinlake.plans.lake_jobs import _coins, _prices, _trends
+from coinlake.plans.lake_jobs import _coins, _prices, _trends, _typed_prices, _typed_trends
 from coinlake.session import use_lake_time_zone
 from coinlake.sources import landed
 
@@ -41,7 +41,7 @@ def orphan_fact_coins(spark: SparkSession, data_dir: str) -> DataFrame:
 def coins_without_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimension coins with neither price nor interest rows."""
     return reports.coins_without_facts(
-        _coins(spark, data_dir), _prices(spark, data_dir), _trends(spark, data_dir)
+        _coins(spark, data_dir), _typed_prices(spark, data_dir), _typed_trends(spark, data_dir)
     )
 
 
@@ -88,7 +88,7 @@ def shared_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows at each coin's latest price instant."""
-    return reports.latest_prices(_prices(spark, data_dir))
+    return reports.latest_prices(_prices(spark, data_dir, cluster_by=("coin_id", "recorded_at")))
 
 
 def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,12 +137,12 @@ def coin_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_gaps(spark: SparkSession, data_dir: str, threshold_hours: float = 2.0) -> DataFrame:
     """Holes longer than a threshold in each coin's price series."""
-    return reports.price_gaps(_prices(spark, data_dir), threshold_hours)
+    return reports.price_gaps(_typed_prices(spark, data_dir), threshold_hours)
 
 
 def trend_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing hours in each coin-keyword interest series."""
-    return reports.trend_gaps(_trends(spark, data_dir))
+    return reports.trend_gaps(_typed_trends(spark, data_dir))
 
 
 # --- profiles -----------------------------------------------------------------------
@@ -214,7 +214,7 @@ def resume_price_collection(
     """Where price collection resumes per watched coin."""
     return collection.resume_price_collection(
         _landed(spark, data_dir, "watchlists"),
-        _prices(spark, data_dir),
+        _typed_prices(spark, data_dir),
         collection.PRICE_HISTORY_START,
         end,
     )
@@ -225,7 +225,7 @@ def resume_trend_collection(
 ) -> DataFrame:
     """Where interest collection resumes per coin and keyword."""
     return collection.resume_trend_collection(
-        expand_keywords(spark, data_dir, end), _trends(spark, data_dir)
+        expand_keywords(spark, data_dir, end), _typed_trends(spark, data_dir)
     )
 
 

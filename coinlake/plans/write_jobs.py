@@ -182,7 +182,8 @@ def late_price_rows(spark: SparkSession, data_dir: str, cutoff: datetime = FRESH
     """Price rows landed after ``cutoff`` that are not newer than what is stored."""
     use_lake_time_zone(spark)
     before, after = _split_at_cutoff(landed.price_rows(spark, data_dir), cutoff)
-    return incremental.late_rows(model.coin_metrics_fact(before), model.coin_metrics_fact(after))
+    # only the latest stored instant per coin matters, which repeated rows do not change
+    return incremental.late_rows(model.type_prices(before), model.coin_metrics_fact(after))
 
 
 def rewrite_late_dates(
