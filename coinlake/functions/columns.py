@@ -62,7 +62,7 @@ def calendar_parts(ts: Column | str) -> dict[str, Column]:
 
 def from_epoch_ms(c: Column | str) -> Column:
     """Epoch milliseconds (integral, possibly held as a double) to a timestamp."""
-    return F.timestamp_millis(_col(c).cast(LongType()))
+    return F.timestamp_millis(_col(c).try_cast(LongType()))
 
 
 def to_epoch_seconds(ts: Column | str) -> Column:

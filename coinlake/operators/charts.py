@@ -239,3 +239,93 @@ def next_windows(responses: DataFrame, end: datetime | None = None) -> DataFrame
         next_start.alias("next_start"),
         next_end.alias("next_end"),
     )
+
+
+def _chart_sql(currency: str | None = None) -> str:
+    """DuckDB CTEs over chart_responses: parsed responses, samples, aligned rows, summary."""
+    only = f"AND lower(currency) = '{currency.lower()}'" if currency else ""
+    series = " UNION ALL ".join(
+        f"SELECT response_id, coin_id, '{s}' AS series, "
+        f"TRY_CAST(json_extract(j, '$.{s}') AS DOUBLE[][]) AS arr FROM r"
+        for s in SERIES
+    )
+    return f"""
+WITH r AS (SELECT response_id, coin_id, attempt, timezone('UTC', request_start) AS request_start,
+                  TRY_CAST(body AS JSON) AS j
+           FROM chart_responses
+           WHERE http_status = 200 AND json_type(TRY_CAST(body AS JSON)) = 'OBJECT' {only}),
+s AS (SELECT * FROM ({series}) WHERE arr IS NOT NULL),
+samples AS (SELECT response_id, coin_id, series, CAST(i - 1 AS INTEGER) AS position,
+                   epoch_ms(CAST(arr[i][1] AS BIGINT)) AS ts, arr[i][2] AS value
+            FROM s, generate_series(1, len(arr)) t(i)),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY response_id, series, ts ORDER BY position)
+                       AS occurrence FROM samples),
+aligned AS (SELECT response_id, coin_id, ts AS recorded_at, CAST(occurrence AS INTEGER) AS occurrence,
+                   max(value) FILTER (WHERE series = 'prices') AS price,
+                   max(value) FILTER (WHERE series = 'market_caps') AS market_cap,
+                   max(value) FILTER (WHERE series = 'total_volumes') AS volume
+            FROM numbered GROUP BY response_id, coin_id, ts, occurrence),
+with_prices AS (SELECT * FROM aligned WHERE response_id IN
+                (SELECT response_id FROM r WHERE json_array_length(j, '$.prices') > 0)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY response_id ORDER BY recorded_at, occurrence) AS n
+           FROM with_prices),
+summary AS (SELECT response_id, coin_id, min(recorded_at) AS start_date, max(recorded_at) AS end_date,
+                   count(*) AS samples,
+                   (epoch_us(min(recorded_at) FILTER (WHERE n = 2))
+                    - epoch_us(min(recorded_at) FILTER (WHERE n = 1))) / 1000000.0 AS first_gap_seconds
+            FROM ranked GROUP BY response_id, coin_id),
+classed AS (SELECT *, CASE WHEN first_gap_seconds IS NULL THEN NULL
+                           WHEN first_gap_seconds < 86400 THEN 'hourly' ELSE 'daily' END AS frequency
+            FROM summary)
+"""
+
+
+CHART_SAMPLES_SQL = _chart_sql() + "SELECT * FROM samples"
+
+ALIGN_CHART_SERIES_SQL = _chart_sql() + "SELECT * FROM aligned"
+
+RESPONSE_RANGES_SQL = (
+    _chart_sql() + "SELECT response_id, coin_id, start_date, end_date, samples FROM classed"
+)
+
+RESPONSE_FREQUENCY_SQL = (
+    _chart_sql() + "SELECT response_id, coin_id, frequency, first_gap_seconds FROM classed"
+)
+
+HOURLY_PRICE_HISTORY_SQL = _chart_sql("usd") + """
+SELECT a.recorded_at AS date, a.price AS price_usd, a.market_cap AS mcap_usd,
+       a.volume AS volume_usd, a.coin_id
+FROM with_prices a JOIN classed c ON a.response_id = c.response_id
+WHERE c.frequency = 'hourly'
+"""
+
+USABLE_CHART_RESPONSES_SQL = """
+SELECT response_id, coin_id, reason IS NULL AS usable, reason FROM (
+  SELECT response_id, coin_id,
+         CASE WHEN http_status <> 200 THEN 'http_error'
+              WHEN json_type(TRY_CAST(body AS JSON)) IS DISTINCT FROM 'OBJECT'
+                OR json_type(TRY_CAST(body AS JSON), '$.prices') IS DISTINCT FROM 'ARRAY'
+                THEN 'unparsable'
+              WHEN json_array_length(TRY_CAST(body AS JSON), '$.prices') = 0 THEN 'empty'
+         END AS reason
+  FROM chart_responses)
+"""
+
+
+def next_windows_sql(end: datetime) -> str:
+    e = f"TIMESTAMP '{end.astimezone(UTC).strftime('%Y-%m-%d %H:%M:%S')}'"
+    follow = "c.end_date + INTERVAL 1 MINUTE"
+    return _chart_sql() + f"""
+SELECT r.response_id, r.coin_id, c.frequency,
+       CASE WHEN c.end_date IS NULL THEN CASE WHEN r.attempt = 'initial' THEN 'widen' END
+            WHEN c.frequency = 'daily' AND r.attempt IN ('initial', 'widen') THEN 'narrow'
+            WHEN {follow} < {e} THEN 'initial' END AS next_attempt,
+       CASE WHEN c.end_date IS NULL THEN CASE WHEN r.attempt = 'initial' THEN r.request_start END
+            WHEN c.frequency = 'daily' AND r.attempt IN ('initial', 'widen') THEN c.start_date
+            WHEN {follow} < {e} THEN {follow} END AS next_start,
+       CASE WHEN c.end_date IS NULL THEN CASE WHEN r.attempt = 'initial' THEN {e} END
+            WHEN c.frequency = 'daily' AND r.attempt IN ('initial', 'widen')
+              THEN c.start_date + INTERVAL {NARROW_DAYS} DAY
+            WHEN {follow} < {e} THEN {follow} + INTERVAL {WINDOW_DAYS} DAY END AS next_end
+FROM r LEFT JOIN classed c ON r.response_id = c.response_id
+"""

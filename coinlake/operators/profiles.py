@@ -94,3 +94,31 @@ def approx_daily_keywords(google_trends: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("rows"),
         )
     )
+
+
+def _lake_summary_sql() -> str:
+    from coinlake import schemas
+    from coinlake.operators.model import (
+        COIN_METRICS_FACT_SQL,
+        COINS_DIM_SQL,
+        GOOGLE_TRENDS_FACT_SQL,
+        TIME_DIM_SQL,
+    )
+
+    tables = [
+        ("raw_meta", "SELECT * FROM coin_meta", schemas.RAW_META),
+        ("raw_prices", "SELECT * FROM price_rows", schemas.RAW_PRICES_CSV),
+        ("raw_trends", "SELECT * FROM trend_rows", schemas.RAW_TRENDS_CSV),
+        ("coins", COINS_DIM_SQL, schemas.COINS),
+        ("coin_metrics", COIN_METRICS_FACT_SQL, schemas.COIN_METRICS),
+        ("google_trends", GOOGLE_TRENDS_FACT_SQL, schemas.GOOGLE_TRENDS),
+        ("time", TIME_DIM_SQL, schemas.TIME),
+    ]
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS rows, "
+        f"CAST({len(schema.fields)} AS INTEGER) AS columns, '{schema.simpleString()}' AS schema"
+        for name, sql, schema in tables
+    )
+
+
+LAKE_SUMMARY_SQL = _lake_summary_sql()
