@@ -193,12 +193,8 @@ def read_ingest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return stored.join(latest, BATCH, "left_semi").select(*INGEST_COUNTS.names)
 
 
-_TAGGED = StructType(
-    [StructField("_kind", StringType())]
-    + [StructField(c, StringType()) for c in ("coin_id", "date")]
-    + [StructField(c, StringType()) for c in ("price_usd", "mcap_usd", "volume_usd")]
-    + [StructField(c, StringType()) for c in ("keyword", "keyword_interest")]
-)
+# Landed price and trend rows share one stream; each side's missing fields are NULL.
+_TAGGED_FIELDS = ("coin_id", "date", "price_usd", "mcap_usd", "volume_usd", "keyword", "keyword_interest")
 
 
 def _tagged(stream: DataFrame, kind: str) -> DataFrame:
@@ -206,7 +202,7 @@ def _tagged(stream: DataFrame, kind: str) -> DataFrame:
         F.lit(kind).alias("_kind"),
         *[
             (F.col(c) if c in stream.columns else F.lit(None).cast("string")).alias(c)
-            for c in _TAGGED.names[1:]
+            for c in _TAGGED_FIELDS
         ],
     )
 

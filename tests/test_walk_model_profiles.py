@@ -1,7 +1,6 @@
 """The history walk on a hand-built chain, the price model on held-out days, profiles
 against exact counts, and CSV round trips of free text. Response bodies are made up."""
 
-import math
 import os
 from datetime import datetime, timedelta, timezone
 
@@ -9,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coinlake import schemas
-from coinlake.operators import model, profiles, walk
+from coinlake.operators import model, walk
 from coinlake.plans import lake_jobs, report_jobs
 from coinlake.sources import csv_files, landed
 from helpers import assert_same_bag, data_dir, duck_query
