@@ -67,14 +67,29 @@ def time_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_coin_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price gate's report (``quality.enforce`` raises on it when a rule fails)."""
-    return quality.check_coin_metrics(_prices(spark, data_dir, cluster_by=quality.PRICE_KEY))
+def check_coin_metrics(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
+    """The price gate's report; with ``enforce`` it raises when a rule fails."""
+    report = quality.check_coin_metrics(_prices(spark, data_dir, cluster_by=quality.PRICE_KEY))
+    return _enforced(report, fatal_all=True) if enforce else report
+
+
+def check_google_trends(
+    spark: SparkSession, data_dir: str, enforce: bool = False, strict: bool = False
+) -> DataFrame:
+    """The interest gate's report; with ``enforce`` it raises when a fatal rule fails."""
+    report = quality.check_google_trends(
+        _trends(spark, data_dir, cluster_by=quality.TREND_KEY), strict
+    )
+    return _enforced(report) if enforce else report
 
 
-def check_google_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The interest gate's report."""
-    return quality.check_google_trends(_trends(spark, data_dir, cluster_by=quality.TREND_KEY))
+def _enforced(report: DataFrame, fatal_all: bool = False) -> DataFrame:
+    """Bring back the few report rows, raise for the first failed fatal rule, else return them."""
+    rows = report.collect()
+    quality.enforce(
+        [r.asDict() | {"fatal": True} for r in rows] if fatal_all else [r.asDict() for r in rows]
+    )
+    return report.sparkSession.createDataFrame(rows, report.schema)
 
 
 def _price_vs_interest(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coinlake import schemas
 from coinlake.functions import parse_double, parse_timestamp
 from coinlake.operators import documents, incremental, model, quality
-from coinlake.plans import build, write_jobs
+from coinlake.plans import build, lake_jobs, write_jobs
 from coinlake.sources import csv_files, landed, lake
 from helpers import assert_same_bag, data_dir, duck_query
 
@@ -169,3 +169,20 @@ def test_late_rows_and_date_repair(spark, folder, scratch_dir):
     dates = {r[-1] for r in expected}
     back = lake.read_date_partitions(spark, store).where(F.col("recorded_date").isin(list(dates)))
     assert_same_bag(back.collect(), expected)
+
+
+def test_gate_jobs_raise_when_enforced(spark):
+    path = data_dir("sf0.001")
+    report = {r.rule: r for r in lake_jobs.check_coin_metrics(spark, path).collect()}
+    failed = [rule for rule in ("duplicate_key", "null_value") if report[rule].violations > 0]
+    if failed:
+        with pytest.raises(quality.QualityGateError) as err:
+            lake_jobs.check_coin_metrics(spark, path, enforce=True)
+        assert err.value.rule == failed[0]
+    trends = {r.rule: r for r in lake_jobs.check_google_trends(spark, path).collect()}
+    fatal = [r for r in ("duplicate_row", "null_value") if trends[r].violations > 0]
+    if fatal:
+        with pytest.raises(quality.QualityGateError):
+            lake_jobs.check_google_trends(spark, path, enforce=True)
+    else:
+        assert lake_jobs.check_google_trends(spark, path, enforce=True).count() == 3
