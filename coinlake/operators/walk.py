@@ -7,7 +7,7 @@ request gives chains; the walk numbers the steps of every chain from its first r
 Chains are ranked by pointer jumping: each round, every response replaces its
 ancestor pointer by its ancestor's ancestor and adds up the distances, so a chain of
 length L is ranked in about log2(L) rounds of one self-join each. Each round's table
-is checkpointed to the shared folder, which keeps the lineage short.
+is staged as Parquet in the shared folder, which keeps the lineage short.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinlake.operators.charts import is_json_object, next_windows
-from coinlake.session import reliable_checkpoint
+from coinlake.session import cut_lineage
 
 
 def _requests(responses: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def collection_walk(responses: DataFrame, end: datetime | None = None) -> DataFr
         & (F.col("next_start") == F.col("_s")),
         "left",
     ).drop("_c", "_a", "_s")
-    linked = reliable_checkpoint(linked)
+    linked = cut_lineage(linked)
 
     # one predecessor per response; a request reached from two others keeps the earlier
     first_pred = Window.partitionBy("succ").orderBy("request_start", "attempt", "response_id")
@@ -68,7 +68,7 @@ def collection_walk(responses: DataFrame, end: datetime | None = None) -> DataFr
         .where(F.col("_n") == 1)
         .select(F.col("succ").alias("response_id"), F.col("response_id").alias("pred"))
     )
-    state = reliable_checkpoint(
+    state = cut_lineage(
         linked.select("response_id")
         .join(preds, "response_id", "left")
         .select(
@@ -83,7 +83,7 @@ def collection_walk(responses: DataFrame, end: datetime | None = None) -> DataFr
         )
         joined = state.join(up, F.col("anc") == F.col("_id"), "left")
         jump = F.col("_anc").isNotNull()
-        state = reliable_checkpoint(
+        state = cut_lineage(
             joined.select(
                 "response_id",
                 F.when(jump, F.col("_anc")).otherwise(F.col("anc")).alias("anc"),

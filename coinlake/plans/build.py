@@ -1,12 +1,11 @@
 """Building the lake: four tables from one read of the landed inputs, gated before writing.
 
-1. The coins dimension and both facts are built and cut from their lineage with a
-   reliable checkpoint in the shared folder, so the raw inputs are read and
-   de-duplicated once, and a lost executor never forces a re-read of the raw zone.
-   Each fact is de-duplicated on the partitioning of its gate's key, so the gate
-   aggregates without a second shuffle.
-2. The time table is built from the checkpointed facts.
-3. Both gates run over the checkpointed facts; only their report rows reach the driver.
+1. The coins dimension and both facts are built and staged as Parquet in the shared
+   folder (``spark.checkpoint.dir``), so the raw inputs are read and de-duplicated once,
+   and a lost executor never forces a re-read of the raw zone.
+2. The time table is built from the staged facts.
+3. Both gates run over the staged facts, reading only the columns they check; only
+   their report rows reach the driver.
 4. Only when no fatal rule fails are all four tables overwritten. A failed gate writes
    nothing, so the lake is never left half old and half new by a bad load.
 """
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from coinlake.operators import model, quality
-from coinlake.session import reliable_checkpoint
+from coinlake.session import cut_lineage
 from coinlake.sources.lake import overwrite_table, table_path
 
 SUMMARY = StructType(
@@ -51,15 +50,11 @@ def build_lake(
     """Build, check and (if the gates pass) overwrite coins, coin_metrics, google_trends, time."""
     spark = price_rows.sparkSession
     tables = {
-        "coins": reliable_checkpoint(model.coins_dim(coin_meta)),
-        "coin_metrics": reliable_checkpoint(
-            model.coin_metrics_fact(price_rows, cluster_by=quality.PRICE_KEY)
-        ),
-        "google_trends": reliable_checkpoint(
-            model.google_trends_fact(trend_rows, cluster_by=quality.TREND_KEY)
-        ),
+        "coins": cut_lineage(model.coins_dim(coin_meta)),
+        "coin_metrics": cut_lineage(model.coin_metrics_fact(price_rows)),
+        "google_trends": cut_lineage(model.google_trends_fact(trend_rows)),
     }
-    tables["time"] = reliable_checkpoint(
+    tables["time"] = cut_lineage(
         model.time_dim(tables["coin_metrics"], tables["google_trends"])
     )
 

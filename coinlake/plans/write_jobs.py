@@ -18,7 +18,7 @@ from coinlake import schemas
 from coinlake.operators import charts, documents, incremental, model
 from coinlake.operators.collection import UTC
 from coinlake.plans.build import build_lake as run_build
-from coinlake.session import job_dir, reliable_checkpoint, use_lake_time_zone
+from coinlake.session import cut_lineage, job_dir, use_lake_time_zone
 from coinlake.sources import csv_files, landed, lake
 
 # The daily freshness run treats files landed from this instant on as new.
@@ -129,7 +129,7 @@ def upsert_coins(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     lake.overwrite_table(model.coins_dim(landed.coin_meta(spark, data_dir)), path)
     stored = spark.read.schema(schemas.COINS).parquet(path)
     docs = documents.parse_coin_docs(landed.coin_docs(spark, data_dir))
-    merged = reliable_checkpoint(documents.upsert_coins(stored, docs))
+    merged = cut_lineage(documents.upsert_coins(stored, docs))
     lake.overwrite_table(merged, path)
     return spark.read.schema(schemas.COINS).parquet(path)
 
@@ -143,11 +143,12 @@ def _split_at_cutoff(rows: DataFrame, cutoff: datetime) -> tuple[DataFrame, Data
 def append_newer(spark: SparkSession, store: str, new: DataFrame, series, schema) -> DataFrame:
     """Append to ``store`` the rows of ``new`` later than their series' last stored row.
 
-    The rows to append are checkpointed before the append, so the returned DataFrame
-    does not change when the store does; a rerun with the same input appends nothing.
+    The rows to append are staged in the shared folder before the append, so the returned
+    DataFrame does not change when the store does; a rerun with the same input appends
+    nothing.
     """
     stored = spark.read.schema(schema).parquet(store)
-    delta = reliable_checkpoint(incremental.rows_to_append(stored, new, series))
+    delta = cut_lineage(incremental.rows_to_append(stored, new, series))
     lake.append_table(delta, store)
     return delta
 

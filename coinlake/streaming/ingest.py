@@ -33,7 +33,7 @@ from pyspark.sql.types import (
 
 from coinlake import schemas
 from coinlake.operators import charts, joins, model
-from coinlake.session import reliable_checkpoint, use_lake_time_zone
+from coinlake.session import cut_lineage, use_lake_time_zone
 
 BATCH = "_batch"
 DATE = "recorded_date"
@@ -241,8 +241,8 @@ def start_interest_join_hourly(
             trends,
             batch_id,
         )
-        p_new = reliable_checkpoint(p_new)
-        t_new = reliable_checkpoint(t_new)
+        p_new = cut_lineage(p_new)
+        t_new = cut_lineage(t_new)
         p_old = prices.before(batch_id, t_new.select(F.to_date("recorded_at")).distinct())
         t_old = trends.before(batch_id, p_new.select(F.to_date("recorded_at")).distinct())
         joined = join(p_new, t_old).unionByName(join(p_old, t_new)).unionByName(join(p_new, t_new))
