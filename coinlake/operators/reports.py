@@ -329,15 +329,17 @@ def interest_price_correlation(coin_metrics: DataFrame, google_trends: DataFrame
     )
 
 
-def coin_coverage_report(coin_metrics: DataFrame) -> DataFrame:
+def coin_coverage_report(coin_metrics: DataFrame, partitioned: bool = False) -> DataFrame:
     """Span, sample count, distinct instants, days covered and largest gap per coin.
 
     Built on the per-(coin, day) distinct instants: the fact is shuffled once; rows,
     instants, days and span come from the per-day edges (one row per coin and day), and
-    the largest gap from consecutive instants inside and across days.
+    the largest gap from consecutive instants inside and across days. ``partitioned``
+    says the fact already carries ``_bucket`` (its UTC day) and is partitioned on
+    (coin_id, ``_bucket``), so it is not shuffled again.
     """
     valid = coin_metrics.where(F.col("coin_id").isNotNull() & F.col("recorded_at").isNotNull())
-    instants = bucketed_instants(valid, ["coin_id"])
+    instants = bucketed_instants(valid, ["coin_id"], partitioned=partitioned)
     edges = bucket_edges(instants, ["coin_id"])
     stats = edges.groupBy("coin_id").agg(
         F.sum("_rows").alias("rows"),

@@ -15,23 +15,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+BUCKET = "_bucket"
+
+
+def bucket_of(ts: str = "recorded_at", bucket: str = "day") -> Column:
+    return F.date_trunc(bucket, ts)
+
+
 def bucketed_instants(
-    df: DataFrame, keys: Sequence[str], ts: str = "recorded_at", bucket: str = "day"
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str = "recorded_at",
+    bucket: str = "day",
+    partitioned: bool = False,
 ) -> DataFrame:
     """Distinct non-NULL instants per series with their row count ``n``.
 
     Rows are hash-partitioned once on (series, bucket); every later window or aggregation
-    keyed by (series, bucket) reuses that partitioning.
+    keyed by (series, bucket) reuses that partitioning. With ``partitioned`` the input
+    already carries ``_bucket`` and is partitioned on (series, ``_bucket``), for example a
+    fact de-duplicated on that clustering, and no shuffle is added here.
     """
     keys = list(keys)
-    return (
-        df.select(*keys, ts)
-        .where(F.col(ts).isNotNull())
-        .withColumn("_bucket", F.date_trunc(bucket, ts))
-        .repartition(*keys, "_bucket")
-        .groupBy(*keys, "_bucket", ts)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    rows = df.where(F.col(ts).isNotNull())
+    if partitioned:
+        rows = rows.select(*keys, BUCKET, ts)
+    else:
+        rows = rows.select(*keys, ts).withColumn(BUCKET, bucket_of(ts, bucket)).repartition(*keys, BUCKET)
+    return rows.groupBy(*keys, BUCKET, ts).agg(F.count(F.lit(1)).alias("n"))
 
 
 def bucket_edges(instants: DataFrame, keys: Sequence[str], ts: str = "recorded_at") -> DataFrame:

@@ -132,7 +132,10 @@ def interest_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coin_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per coin: rows, instants, span, days covered and largest gap."""
-    return reports.coin_coverage_report(_prices(spark, data_dir))
+    from coinlake.operators.series import BUCKET, bucket_of
+
+    fact = _prices(spark, data_dir, cluster_by=("coin_id", BUCKET), derived={BUCKET: bucket_of()})
+    return reports.coin_coverage_report(fact, partitioned=True)
 
 
 def price_gaps(spark: SparkSession, data_dir: str, threshold_hours: float = 2.0) -> DataFrame:
