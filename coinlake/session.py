@@ -24,14 +24,15 @@ def shared_dir(spark: SparkSession) -> str:
     fresh temporary folder, which is also registered as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = _context(spark)
     if configured:
-        _ensure_checkpoint_dir(spark, configured)
+        if sc is not None and not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
@@ -40,10 +41,12 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def _ensure_checkpoint_dir(spark: SparkSession, folder: str) -> None:
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(folder)
+def _context(spark: SparkSession):
+    """The SparkContext, or None where the session has none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:  # a remote session exposes no SparkContext
+        return None
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
