@@ -1,8 +1,9 @@
 """Reports over the lake for research users and for the people running collection.
 
-All are aggregations that Spark plans with partial (map-side) aggregation, so a coin
-with a large share of the rows is pre-reduced in every task before any shuffle. Per-day
-and per-coin results are small; nothing is collected.
+Groupings by coin alone use partial (map-side) aggregation, so a coin with a large share
+of the rows is pre-reduced in every task before any shuffle; groupings by coin and day
+run on facts already partitioned on (coin_id, day). Per-day and per-coin results are
+small; nothing is collected.
 """
 
 from __future__ import annotations
