@@ -206,6 +206,61 @@ def daily_price_bars(coin_metrics: DataFrame) -> DataFrame:
     )
 
 
+def daily_market_cap_rank(coin_metrics: DataFrame) -> DataFrame:
+    """Each coin's end-of-day market cap and its rank among the coins of that UTC day.
+
+    The cap is the one at the coin's latest instant of the day (the smallest when several
+    rows share it), over rows with a market cap that is neither NULL nor NaN. Rank 1 is
+    the largest cap; equal caps share a rank. The ranking window runs per day over one
+    row per coin, so no task holds more than a day's coins.
+    """
+    caps, day = with_bucket(
+        coin_metrics.where(
+            F.col("coin_id").isNotNull()
+            & F.col("recorded_at").isNotNull()
+            & F.col("market_cap").isNotNull()
+            & ~F.isnan("market_cap")
+        ),
+        "day",
+    )
+    end_of_day = caps.groupBy("coin_id", day).agg(
+        F.max(F.struct(F.col("recorded_at"), (-F.col("market_cap")).alias("neg"))).alias("_last")
+    )
+    by_day = Window.partitionBy(day)
+    return end_of_day.select(
+        day,
+        "coin_id",
+        (-F.col("_last.neg")).alias("market_cap"),
+    ).select(
+        day,
+        "coin_id",
+        "market_cap",
+        F.rank().over(by_day.orderBy(F.col("market_cap").desc())).cast("int").alias("rank"),
+        F.count(F.lit(1)).over(by_day).alias("coins"),
+    )
+
+
+def daily_returns(coin_metrics: DataFrame) -> DataFrame:
+    """Per coin and UTC day: close, log return against the previous priced day, and the
+    sample standard deviation of the last seven returns (NULL with fewer than two).
+
+    Built on the daily bars; the windows run per coin over one row per day.
+    """
+    bars = daily_price_bars(coin_metrics).where(F.col("close") > 0)
+    by_day = Window.partitionBy("coin_id").orderBy("day")
+    previous = F.lag("close").over(by_day)
+    returns = bars.select(
+        "coin_id",
+        "day",
+        "close",
+        F.datediff(F.col("day"), F.lag("day").over(by_day)).alias("days_since_previous"),
+        (F.log("close") - F.log(previous)).alias("log_return"),
+    )
+    return returns.withColumn(
+        "volatility_7", F.stddev_samp("log_return").over(by_day.rowsBetween(-6, 0))
+    )
+
+
 def daily_interest(google_trends: DataFrame) -> DataFrame:
     """Mean score and scored hours per coin, keyword and UTC day."""
     scored, day = with_bucket(
@@ -478,6 +533,34 @@ FROM d
 """
 )
 
+DAILY_MARKET_CAP_RANK_SQL = with_facts_sql(
+    """
+, c AS (SELECT coin_id, CAST(recorded_at AS DATE) AS day, recorded_at, market_cap FROM coin_metrics
+        WHERE coin_id IS NOT NULL AND recorded_at IS NOT NULL AND market_cap IS NOT NULL
+          AND NOT isnan(market_cap)),
+  l AS (SELECT coin_id, day, max(recorded_at) AS last_at FROM c GROUP BY 1, 2),
+  e AS (SELECT c.coin_id, c.day, min(c.market_cap) AS market_cap FROM c
+        JOIN l ON c.coin_id = l.coin_id AND c.day = l.day AND c.recorded_at = l.last_at
+        GROUP BY 1, 2)
+SELECT day, coin_id, market_cap,
+       CAST(rank() OVER (PARTITION BY day ORDER BY market_cap DESC) AS INTEGER) AS rank,
+       count(*) OVER (PARTITION BY day) AS coins
+FROM e
+"""
+)
+
+DAILY_RETURNS_SQL = f"""
+WITH bars AS ({DAILY_PRICE_BARS_SQL}),
+  r AS (SELECT coin_id, day, close,
+               CAST(day - lag(day) OVER (PARTITION BY coin_id ORDER BY day) AS INTEGER)
+                 AS days_since_previous,
+               ln(close) - ln(lag(close) OVER (PARTITION BY coin_id ORDER BY day)) AS log_return
+        FROM bars WHERE close > 0)
+SELECT *, stddev_samp(log_return) OVER (PARTITION BY coin_id ORDER BY day
+                                        ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS volatility_7
+FROM r
+"""
+
 DAILY_INTEREST_SQL = with_facts_sql(
     """
 SELECT coin_id, keyword, CAST(recorded_at AS DATE) AS day, avg(trend_value) AS mean_value,

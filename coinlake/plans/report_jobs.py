@@ -96,6 +96,16 @@ def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_price_bars(_prices(spark, data_dir, **_by_coin_day()))
 
 
+def daily_market_cap_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's end-of-day market cap and its rank among the coins of that day."""
+    return reports.daily_market_cap_rank(_prices(spark, data_dir, **_by_coin_day()))
+
+
+def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily close, log return and 7-return volatility per coin."""
+    return reports.daily_returns(_prices(spark, data_dir, **_by_coin_day()))
+
+
 def daily_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean score and scored hours per coin and keyword."""
     return reports.daily_interest(_trends(spark, data_dir, **_by_coin_day()))
