@@ -20,6 +20,7 @@ LAZY_JOBS = {
         "orphan_fact_coins", "coins_without_facts", "duplicate_price_keys", "duplicate_trend_keys",
         "normalize_missing_values", "ingest_counts", "running_ingest_total", "shared_tickers",
         "latest_prices", "daily_price_bars", "daily_interest", "daily_price_interest",
+        "daily_market_cap_rank", "daily_returns", "hourly_price_interest", "interest_lead_correlation",
         "interest_price_correlation", "coin_coverage_report", "price_gaps", "trend_gaps",
         "lake_summary", "approx_lake_profile", "approx_price_quantiles", "approx_daily_keywords",
         "watchlist_coins", "expand_keywords", "backfill_windows", "price_request_params",
