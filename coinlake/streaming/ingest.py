@@ -33,7 +33,7 @@ from pyspark.sql.types import (
 
 from coinlake import schemas
 from coinlake.operators import charts, joins, model
-from coinlake.session import cut_lineage, use_lake_time_zone
+from coinlake.session import use_lake_time_zone
 
 BATCH = "_batch"
 DATE = "recorded_date"
@@ -85,6 +85,10 @@ class BatchStore:
         """Everything stored, without the bookkeeping columns."""
         return self._all().select(*self.schema.names)
 
+    def of_batch(self, batch_id: int) -> DataFrame:
+        """The rows one batch wrote (its partitions only)."""
+        return self._all().where(F.col(BATCH) == F.lit(batch_id)).select(*self.schema.names)
+
 
 def _same_row(left: DataFrame, right: DataFrame, columns) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
@@ -241,14 +245,14 @@ def start_interest_join_hourly(
             trends,
             batch_id,
         )
-        p_new = cut_lineage(p_new)
-        t_new = cut_lineage(t_new)
+        # store the new rows first and read them back: a replay rewrites the same partitions
+        prices.write(p_new, batch_id)
+        trends.write(t_new, batch_id)
+        p_new, t_new = prices.of_batch(batch_id), trends.of_batch(batch_id)
         p_old = prices.before(batch_id, t_new.select(F.to_date("recorded_at")).distinct())
         t_old = trends.before(batch_id, p_new.select(F.to_date("recorded_at")).distinct())
         joined = join(p_new, t_old).unionByName(join(p_old, t_new)).unionByName(join(p_new, t_new))
         output.write(joined, batch_id)
-        prices.write(p_new, batch_id)
-        trends.write(t_new, batch_id)
 
     stream = _tagged(read_landing(spark, price_landing, schemas.PRICE_ROWS), "prices").unionByName(
         _tagged(read_landing(spark, trend_landing, schemas.TREND_ROWS), "trends")
