@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from coinlake import schemas
 from coinlake.functions import parse_double, parse_timestamp
-from coinlake.operators import documents, incremental, model, quality
-from coinlake.plans import build, lake_jobs, write_jobs
+from coinlake.operators import documents, incremental, joins, model, quality
+from coinlake.plans import build, lake_jobs, lake_queries, write_jobs
 from coinlake.sources import csv_files, landed, lake
 from helpers import assert_same_bag, data_dir, duck_query
 
@@ -76,6 +76,28 @@ def test_build_lake_writes_all_tables_for_clean_input_and_is_repeatable(spark, s
     for t in schemas.LAKE_TABLES:
         assert_same_bag(lake.read_table(spark, out, t).collect(), snapshot[t])
 
+    # queries over the built lake equal the same queries over the landed rows
+    facts = (
+        model.coin_metrics_fact(clean_prices),
+        model.google_trends_fact(trends),
+        model.coins_dim(landed.coin_meta(spark, path)),
+    )
+    assert_same_bag(
+        lake_queries.price_vs_interest_daily(spark, out).collect(),
+        joins.price_vs_interest_daily(*facts).collect(),
+    )
+    assert_same_bag(
+        lake_queries.price_vs_interest_hourly(spark, out).collect(),
+        joins.price_vs_interest_hourly(*facts).collect(),
+    )
+    assert_same_bag(
+        lake_queries.earliest_joined_rows(spark, out).collect(),
+        joins.earliest_rows(joins.price_vs_interest_daily(*facts)).collect(),
+    )
+    shapes = {r.table_name: r.rows for r in lake_queries.table_shapes(spark, out).collect()}
+    assert shapes == rows
+    assert lake_queries.preview(spark, out, "time").count() == min(20, rows["time"])
+
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_date_partitioned_prices(spark, folder, scratch_dir):
