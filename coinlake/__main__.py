@@ -57,6 +57,9 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument(
         "--available-now", action="store_true", help="process what has landed, then stop"
     )
+    stream.add_argument(
+        "--csv", action="store_true", help="landed files are header CSV (prices, trends)"
+    )
     args = parser.parse_args(argv)
 
     if args.command == "stream":
@@ -91,7 +94,8 @@ def _stream(parser: argparse.ArgumentParser, args) -> int:
     now = args.available_now
     if args.kind in ("prices", "trends"):
         query = ingest.start_fact_ingest(
-            spark, args.landing_dir, args.out_dir, args.checkpoint_dir, args.kind, now
+            spark, args.landing_dir, args.out_dir, args.checkpoint_dir, args.kind, now,
+            fmt="csv" if args.csv else "parquet",
         )
     elif args.kind == "counts":
         query = ingest.start_ingest_counts(spark, args.landing_dir, args.out_dir, args.checkpoint_dir, now)

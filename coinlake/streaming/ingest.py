@@ -103,13 +103,33 @@ def new_rows(batch: DataFrame, store: BatchStore, batch_id: int) -> DataFrame:
 
 
 def read_landing(
-    spark: SparkSession, landing_dir: str, schema: StructType, max_files_per_trigger: int = 8
+    spark: SparkSession,
+    landing_dir: str,
+    schema: StructType,
+    max_files_per_trigger: int = 8,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """A stream of landed rows from the Parquet files arriving in ``landing_dir``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
+    """A stream of landed rows from the files arriving in ``landing_dir``.
+
+    ``fmt='parquet'`` reads landed tables that already carry ``source_file`` and
+    ``landed_at``. ``fmt='csv'`` reads the collectors' header CSV files as strings and
+    takes ``source_file`` and ``landed_at`` from each file's path and modification time.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fmt == "parquet":
+        return reader.schema(schema).parquet(landing_dir)
+    csv_fields = [f for f in schema.fields if f.name not in ("source_file", "landed_at")]
+    rows = (
+        reader.schema(StructType(csv_fields))
+        .option("header", True)
+        .option("escape", '"')
+        .option("recursiveFileLookup", True)
+        .csv(landing_dir)
+    )
+    return rows.select(
+        *[f.name for f in csv_fields],
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
     )
 
 
@@ -126,6 +146,7 @@ def start_fact_ingest(
     checkpoint_dir: str,
     kind: str = "prices",
     available_now: bool = False,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Type and de-duplicate landed price (or trend) rows into the fact's batch store."""
     use_lake_time_zone(spark)
@@ -138,7 +159,8 @@ def start_fact_ingest(
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.write(new_rows(typed(batch), store, batch_id), batch_id)
 
-    return _start(read_landing(spark, landing_dir, raw), handle, checkpoint_dir, available_now)
+    stream = read_landing(spark, landing_dir, raw, fmt=fmt)
+    return _start(stream, handle, checkpoint_dir, available_now)
 
 
 def fact_store(spark: SparkSession, store_dir: str, kind: str = "prices") -> DataFrame:

@@ -44,3 +44,27 @@ def test_late_rows_for_old_dates_are_still_de_duplicated(spark, scratch_dir):
     store_batch(store, rows(spark, late), 2)
     assert store.read().count() == 4
     assert_same_bag(store.of_batch(2).collect(), rows(spark, late[1:]).collect())
+
+
+def test_price_stream_over_landed_csv_files(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from coinlake.operators import model
+    from coinlake.sources import csv_files, landed
+    from coinlake.streaming import ingest
+    from helpers import data_dir
+
+    rows = landed.price_rows(spark, data_dir("odd"))
+    landing = os.path.join(scratch_dir, "coin_price_data")
+    csv_files.write_csv(
+        rows.select(*schemas.PRICE_CSV_COLUMNS).withColumn("coin", F.col("coin_id")),
+        landing,
+        partition_by="coin",
+    )
+    query = ingest.start_fact_ingest(
+        spark, landing, os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "ckpt"),
+        "prices", available_now=True, fmt="csv",
+    )
+    query.awaitTermination()
+    got = ingest.fact_store(spark, os.path.join(scratch_dir, "store"), "prices")
+    assert_same_bag(got.collect(), model.coin_metrics_fact(rows).collect())
