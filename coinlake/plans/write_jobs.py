@@ -46,6 +46,33 @@ def build_lake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return result.summary
 
 
+# The collectors' raw-zone layout: one metadata file and two folders of per-series files.
+RAW_META_FILE = "coin_meta_data.csv"
+RAW_PRICES_DIR = "coin_price_data"
+RAW_TRENDS_DIR = "google_trends_data"
+
+
+def build_lake_from_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, raise_on_failure: bool = True
+) -> DataFrame:
+    """Build the lake from the collectors' CSV raw zone: ``coin_meta_data.csv``,
+    ``coin_price_data/`` and ``google_trends_data/`` under ``data_dir``.
+
+    Same build, gates and writes as ``build_lake``; the CSV files are read in parallel
+    with declared all-string schemas (multi-line free text in the metadata).
+    """
+    use_lake_time_zone(spark)
+    root = data_dir.rstrip("/")
+    result = run_build(
+        csv_files.read_meta_csv(spark, f"{root}/{RAW_META_FILE}"),
+        csv_files.read_prices_csv(spark, f"{root}/{RAW_PRICES_DIR}"),
+        csv_files.read_trends_csv(spark, f"{root}/{RAW_TRENDS_DIR}"),
+        _out(spark, "lake", out_dir),
+        raise_on_failure=raise_on_failure,
+    )
+    return result.summary
+
+
 def date_partitioned_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the price fact partitioned by UTC date; returns the table read back."""
     use_lake_time_zone(spark)

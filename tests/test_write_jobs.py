@@ -208,3 +208,35 @@ def test_gate_jobs_raise_when_enforced(spark):
             lake_jobs.check_google_trends(spark, path, enforce=True)
     else:
         assert lake_jobs.check_google_trends(spark, path, enforce=True).count() == 3
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_build_from_the_csv_raw_zone_equals_build_from_landed_rows(spark, folder, scratch_dir):
+    path = data_dir(folder)
+    raw = os.path.join(scratch_dir, "input_data")
+    csv_files.write_csv(landed.coin_meta(spark, path).coalesce(1), os.path.join(raw, "meta"))
+    meta_file = next(f for f in os.listdir(os.path.join(raw, "meta")) if f.endswith(".csv"))
+    os.rename(os.path.join(raw, "meta", meta_file), os.path.join(raw, write_jobs.RAW_META_FILE))
+    prices = landed.price_rows(spark, path).select(*schemas.PRICE_CSV_COLUMNS)
+    csv_files.write_csv(
+        prices.withColumn("coin", F.col("coin_id")),
+        os.path.join(raw, write_jobs.RAW_PRICES_DIR),
+        partition_by="coin",
+    )
+    trends = landed.trend_rows(spark, path)
+    csv_files.write_csv(
+        trends.select(*schemas.TREND_CSV_COLUMNS, "source_file"),
+        os.path.join(raw, write_jobs.RAW_TRENDS_DIR),
+        partition_by="source_file",
+    )
+    from_csv = {
+        r.table_name: (r.rows, r.written)
+        for r in write_jobs.build_lake_from_csv(
+            spark, raw, os.path.join(scratch_dir, "lake_csv"), raise_on_failure=False
+        ).collect()
+    }
+    from_landed = {
+        r.table_name: (r.rows, r.written)
+        for r in write_jobs.build_lake(spark, path, os.path.join(scratch_dir, "lake")).collect()
+    }
+    assert from_csv == from_landed
