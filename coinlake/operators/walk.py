@@ -12,6 +12,7 @@ is staged as Parquet in the shared folder, which keeps the lineage short.
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -40,7 +41,8 @@ def collection_walk(responses: DataFrame, end: datetime | None = None) -> DataFr
 
     walk_state is 'next' when the follow-up request has landed, 'waiting' when it has
     not landed yet, and 'done' when the collector makes no further request (the end is
-    reached, or a repeated empty answer stops it).
+    reached, or a repeated empty answer stops it). Responses whose follow-ups lead back to
+    themselves (samples before their own request) get 'cycle' and no chain or step.
     """
     requests = _requests(responses)
     follow = next_windows(responses, end)
@@ -77,7 +79,10 @@ def collection_walk(responses: DataFrame, end: datetime | None = None) -> DataFr
             F.when(F.col("pred").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
         )
     )
-    while True:
+    # chains of at most n responses are ranked within ceil(log2 n) rounds; a response
+    # still moving after that lies on a cycle (responses whose samples run backwards)
+    rounds_needed = math.ceil(math.log2(max(linked.count(), 1))) + 1
+    for _ in range(rounds_needed):
         up = state.select(
             F.col("response_id").alias("_id"), F.col("anc").alias("_anc"), F.col("dist").alias("_dist")
         )
@@ -91,18 +96,22 @@ def collection_walk(responses: DataFrame, end: datetime | None = None) -> DataFr
                 jump.alias("_moved"),
             )
         )
-        if state.where("_moved").limit(1).count() == 0:
-            state = state.drop("_moved")
-            break
+        moved = state.where("_moved").limit(1).count() > 0
         state = state.drop("_moved")
+        if not moved:
+            break
 
-    ranked = state.select(
+    roots = state.select(F.col("response_id").alias("_root"), F.col("anc").alias("_root_anc"))
+    on_cycle = F.col("anc").isNotNull() & F.col("_root_anc").isNotNull()
+    ranked = state.join(roots, F.col("anc") == F.col("_root"), "left").select(
         "response_id",
-        F.coalesce("anc", "response_id").alias("chain"),
-        F.col("dist").cast("int").alias("step"),
+        F.when(~on_cycle, F.coalesce("anc", "response_id")).alias("chain"),
+        F.when(~on_cycle, F.col("dist")).cast("int").alias("step"),
+        on_cycle.alias("_cycle"),
     )
     walk_state = (
-        F.when(F.col("succ").isNotNull(), F.lit("next"))
+        F.when(F.col("_cycle"), F.lit("cycle"))
+        .when(F.col("succ").isNotNull(), F.lit("next"))
         .when(F.col("next_attempt").isNotNull(), F.lit("waiting"))
         .otherwise(F.lit("done"))
     )

@@ -53,6 +53,26 @@ def test_walk_follows_next_requests(spark):
     assert (got[6].walk_state, got[6].next_attempt) == ("done", None)
 
 
+def test_walk_stops_on_responses_whose_follow_ups_loop(spark):
+    # made-up responses whose samples run before their own requests, so they point at each other
+    s1 = datetime(2024, 3, 1, tzinfo=UTC)
+    s2 = datetime(2024, 2, 1, tzinfo=UTC)
+    first = s2 - timedelta(hours=1, minutes=1)
+    second = s1 - timedelta(hours=1, minutes=1)
+    rows = [
+        response(1, "alpha", "initial", s1, hourly_body(first, 2)),
+        response(2, "alpha", "initial", s2, hourly_body(second, 2)),
+        response(3, "beta", "initial", s1, hourly_body(s1, 2)),
+    ]
+    df = spark.createDataFrame(rows, schemas.CHART_RESPONSES)
+    got = {r.response_id: r for r in walk.collection_walk(df, END).collect()}
+    assert got[1].next_response_id == 2 and got[2].next_response_id == 1
+    assert [(got[i].walk_state, got[i].chain, got[i].step) for i in (1, 2)] == [
+        ("cycle", None, None), ("cycle", None, None)
+    ]
+    assert (got[3].walk_state, got[3].chain, got[3].step) == ("waiting", 3, 0)
+
+
 def _brute_force_chain_steps(rows):
     """Follow next requests one by one in Python, for a small list of walk rows."""
     by_request = {(r.coin_id, r.attempt, r.request_start): r.response_id for r in rows}
