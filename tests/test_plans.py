@@ -57,3 +57,26 @@ def test_time_table_reads_only_the_date_columns(spark):
     text = plan(lake_jobs.time_dim(spark, data_dir("sf0.001")))
     scans = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert scans and all(line == "ReadSchema: struct<date:string>" for line in scans)
+
+
+def _exchanges(text: str) -> list[str]:
+    import re
+
+    found = re.findall(r"^Arguments: (hashpartitioning\([^)]*\)|SinglePartition)", text, re.M)
+    return [re.sub(r"#\d+L?", "", f) for f in found]
+
+
+def test_each_fact_is_shuffled_once_for_the_flagship_and_daily_reports(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        path = data_dir("sf0.001")
+        flagship = _exchanges(plan(lake_jobs.price_vs_interest_daily(spark, path)))
+        fact_exchanges = [e for e in flagship if "subreddit_url" not in e]
+        assert fact_exchanges == ["hashpartitioning(coin_id, day, 8)"] * 2
+        bars = _exchanges(plan(report_jobs.daily_price_bars(spark, path)))
+        assert bars == ["hashpartitioning(coin_id, day, 8)"]
+        both = _exchanges(plan(report_jobs.daily_price_interest(spark, path)))
+        assert both == ["hashpartitioning(coin_id, day, 8)"] * 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
