@@ -11,9 +11,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coinlake import schemas
 from coinlake.operators import charts, collection, documents, model, profiles, reports
 from coinlake.operators.collection import UTC
+from coinlake.operators.modeling import price_model_training as train_price_model
+from coinlake.operators.series import BUCKET, bucket_of
+from coinlake.operators.status import collection_status as status_per_coin
+from coinlake.operators.walk import collection_walk as walk_history
 from coinlake.plans.lake_jobs import _coins, _prices, _trends, _typed_prices, _typed_trends
+from coinlake.plans.lake_jobs import time_dim
 from coinlake.session import use_lake_time_zone
 from coinlake.sources import landed
 
@@ -142,8 +148,6 @@ def interest_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coin_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per coin: rows, instants, span, days covered and largest gap."""
-    from coinlake.operators.series import BUCKET, bucket_of
-
     fact = _prices(spark, data_dir, cluster_by=("coin_id", BUCKET), derived={BUCKET: bucket_of()})
     return reports.coin_coverage_report(fact, partitioned=True)
 
@@ -163,9 +167,6 @@ def trend_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapes of the three raw inputs as read and the four lake tables as built."""
-    from coinlake import schemas
-    from coinlake.plans.lake_jobs import time_dim
-
     return profiles.lake_summary(
         {
             "raw_meta": _landed(spark, data_dir, "coin_meta"),
@@ -244,9 +245,7 @@ def resume_trend_collection(
 
 def collection_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per watched coin: metadata, a good document, prices and interest collected so far."""
-    from coinlake.operators.status import collection_status as status
-
-    return status(
+    return status_per_coin(
         _landed(spark, data_dir, "watchlists"),
         _landed(spark, data_dir, "coin_meta"),
         documents.parse_coin_docs(_landed(spark, data_dir, "coin_docs")),
@@ -308,13 +307,9 @@ def usable_interest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collection_walk(spark: SparkSession, data_dir: str, end: datetime = COLLECTION_END) -> DataFrame:
     """Each coin's price history walked request by request through the landed responses."""
-    from coinlake.operators.walk import collection_walk as walk
-
-    return walk(_landed(spark, data_dir, "chart_responses"), end)
+    return walk_history(_landed(spark, data_dir, "chart_responses"), end)
 
 
 def price_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the next-day price model; train and held-out metrics beside the baseline."""
-    from coinlake.operators.modeling import price_model_training as train
-
-    return train(_prices(spark, data_dir), _trends(spark, data_dir))
+    return train_price_model(_prices(spark, data_dir), _trends(spark, data_dir))
