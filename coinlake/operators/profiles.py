@@ -11,6 +11,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinlake import schemas
+from coinlake.operators.model import (
+    COIN_METRICS_FACT_SQL,
+    COINS_DIM_SQL,
+    GOOGLE_TRENDS_FACT_SQL,
+    TIME_DIM_SQL,
+)
+
 # Relative standard deviation of the distinct-count sketches (about 1%).
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
@@ -97,14 +105,6 @@ def approx_daily_keywords(google_trends: DataFrame) -> DataFrame:
 
 
 def _lake_summary_sql() -> str:
-    from coinlake import schemas
-    from coinlake.operators.model import (
-        COIN_METRICS_FACT_SQL,
-        COINS_DIM_SQL,
-        GOOGLE_TRENDS_FACT_SQL,
-        TIME_DIM_SQL,
-    )
-
     tables = [
         ("raw_meta", "SELECT * FROM coin_meta", schemas.RAW_META),
         ("raw_prices", "SELECT * FROM price_rows", schemas.RAW_PRICES_CSV),

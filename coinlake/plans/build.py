@@ -74,23 +74,16 @@ def build_lake(
 
 
 def _build_lake_sql() -> str:
-    from coinlake.operators.model import (
-        COIN_METRICS_FACT_SQL,
-        COINS_DIM_SQL,
-        GOOGLE_TRENDS_FACT_SQL,
-        TIME_DIM_SQL,
-    )
-
     passed = (
         f"(SELECT bool_and(passed OR NOT fatal) FROM ("
         f"SELECT passed, true AS fatal FROM ({quality.CHECK_COIN_METRICS_SQL}) "
         f"UNION ALL SELECT passed, fatal FROM ({quality.CHECK_GOOGLE_TRENDS_SQL})))"
     )
     tables = [
-        ("coins", COINS_DIM_SQL),
-        ("coin_metrics", COIN_METRICS_FACT_SQL),
-        ("google_trends", GOOGLE_TRENDS_FACT_SQL),
-        ("time", TIME_DIM_SQL),
+        ("coins", model.COINS_DIM_SQL),
+        ("coin_metrics", model.COIN_METRICS_FACT_SQL),
+        ("google_trends", model.GOOGLE_TRENDS_FACT_SQL),
+        ("time", model.TIME_DIM_SQL),
     ]
     return " UNION ALL ".join(
         f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS rows, {passed} AS written"
