@@ -4,6 +4,7 @@
     python -m coinlake run price_vs_interest_daily /data/landed --show 20
     python -m coinlake run daily_price_bars /data/landed --write /data/reports/bars
     python -m coinlake run build_lake /data/landed --out /data/lake
+    python -m coinlake run lake.price_vs_interest_daily /data/lake --show 20
     python -m coinlake stream prices /data/landing/prices /data/lake/coin_metrics /data/ckpt/prices
     python -m coinlake stream join /data/landing/prices /data/lake/joined /data/ckpt/join \
         --trend-landing /data/landing/trends --coin-meta /data/landed/coin_meta.parquet
@@ -17,23 +18,27 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from coinlake.plans import lake_jobs, report_jobs, write_jobs
+from coinlake.plans import lake_jobs, lake_queries, report_jobs, write_jobs
 
-MODULES = (lake_jobs, report_jobs, write_jobs)
+# Jobs over landed tables, and (prefixed "lake.") queries over a built lake.
+MODULES = ((lake_jobs, ""), (report_jobs, ""), (write_jobs, ""), (lake_queries, "lake."))
 
 
 def jobs() -> dict:
-    """Every public ``(spark, data_dir, ...)`` job of the plans modules, by name."""
+    """Every public ``(spark, data_dir or lake_dir, ...)`` job of the plans modules, by name."""
     found = {}
-    for module in MODULES:
+    for module, prefix in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
-                found[name] = fn
+            sig = inspect.signature(fn)
+            params = list(sig.parameters.values())
+            takes_folder = [p.name for p in params[:2]] in (["spark", "data_dir"], ["spark", "lake_dir"])
+            optional_rest = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if takes_folder and optional_rest and sig.return_annotation in ("DataFrame", DataFrame):
+                found[prefix + name] = fn
     return found
 
 
@@ -43,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
-    run.add_argument("data_dir", help="folder of landed tables")
+    run.add_argument("data_dir", help="folder of landed tables (a built lake for lake.* jobs)")
     run.add_argument("--out", help="output folder for jobs that write")
     run.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     run.add_argument("--write", help="write the result here as Parquet instead of printing")
