@@ -3,8 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coinlake.llm import decontamination, importance_sampling, poisson_mixing, signature_join, token_store
+from coinlake.llm import (
+    decontamination,
+    importance_sampling,
+    language_spans,
+    poisson_mixing,
+    signature_join,
+    token_store,
+    winnowing,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,3 +44,16 @@ def token_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents repeated so that large sources weigh less: the columns of documents."""
     return poisson_mixing.mix_sources(table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of documents and of their edited texts, with their likeness."""
+    return winnowing.edit_likeness(table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted languages: doc_id, held_out, lang_pred, score, spans; a quarter of the ids teach nothing."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = table(spark, data_dir, "documents")
+    found = language_spans.main_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
