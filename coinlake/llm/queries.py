@@ -9,8 +9,10 @@ from coinlake.llm import (
     decontamination,
     importance_sampling,
     language_spans,
+    page_text,
     poisson_mixing,
     signature_join,
+    span_dedup,
     token_store,
     winnowing,
 )
@@ -57,3 +59,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     found = language_spans.main_languages(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without passages that occurred before: doc_id, text, n_sentences, n_removed."""
+    return span_dedup.without_repeated_spans(table(spark, data_dir, "documents"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main texts of web pages: page_id, url, text, n_chars."""
+    return page_text.page_texts(table(spark, data_dir, "pages"))
