@@ -10,6 +10,7 @@ from coinlake.llm import (
     importance_sampling,
     language_spans,
     page_text,
+    pitman_yor,
     poisson_mixing,
     signature_join,
     span_dedup,
@@ -69,3 +70,10 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main texts of web pages: page_id, url, text, n_chars."""
     return page_text.page_texts(table(spark, data_dir, "pages"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of all documents by a model that a tenth of the ids, the held-out ones, don't teach."""
+    scores = pitman_yor.score_texts(table(spark, data_dir, "documents"), "crc32(cast(doc_id as string)) % 10 <> 0")
+    names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), *names)
