@@ -23,13 +23,13 @@ from coinlake.session import cut_lineage
 
 
 def _requests(responses: DataFrame) -> DataFrame:
-    """One answered request per (coin, attempt, start): its latest parsed HTTP 200 response."""
+    """One answered request per (coin, currency, attempt, start): its latest parsed HTTP 200 response."""
     good = responses.where((F.col("http_status") == 200) & is_json_object(F.col("body")))
-    latest = Window.partitionBy("coin_id", "attempt", "request_start").orderBy(
+    latest = Window.partitionBy("coin_id", F.lower("currency"), "attempt", "request_start").orderBy(
         F.col("fetched_at").desc(), F.col("response_id").desc()
     )
     return (
-        good.select("response_id", "coin_id", "attempt", "request_start", "request_end", "fetched_at")
+        good.select("response_id", "coin_id", F.lower("currency").alias("currency"), "attempt", "request_start", "request_end", "fetched_at")
         .withColumn("_n", F.row_number().over(latest))
         .where(F.col("_n") == 1)
         .drop("_n", "fetched_at")
@@ -46,20 +46,22 @@ def collection_walk(responses: DataFrame, end: datetime | None = None) -> DataFr
     """
     requests = _requests(responses)
     follow = next_windows(responses, end)
-    steps = requests.join(follow.drop("coin_id"), "response_id")
+    steps = requests.join(follow.drop("coin_id", "currency"), "response_id")
     targets = requests.select(
         F.col("response_id").alias("succ"),
         F.col("coin_id").alias("_c"),
+        F.col("currency").alias("_m"),
         F.col("attempt").alias("_a"),
-        F.col("request_start").alias("_s"),
+        F.date_trunc("second", "request_start").alias("_s"),
     )
     linked = steps.join(
         targets,
         (F.col("coin_id") == F.col("_c"))
         & (F.col("next_attempt") == F.col("_a"))
-        & (F.col("next_start") == F.col("_s")),
+        & F.col("currency").eqNullSafe(F.col("_m"))
+        & (F.date_trunc("second", "next_start") == F.col("_s")),  # requests are sent in whole seconds
         "left",
-    ).drop("_c", "_a", "_s")
+    ).drop("_c", "_m", "_a", "_s", "currency")
     linked = cut_lineage(linked)
 
     # one predecessor per response; a request reached from two others keeps the earlier

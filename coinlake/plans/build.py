@@ -19,7 +19,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from coinlake.operators import model, quality
 from coinlake.session import cut_lineage
-from coinlake.sources.lake import overwrite_table, table_path
+from coinlake.sources.lake import FACTS, overwrite_table, table_path, write_fact
 
 SUMMARY = StructType(
     [
@@ -64,7 +64,8 @@ def build_lake(
 
     if error is None:
         for name, df in tables.items():
-            overwrite_table(df, table_path(lake_dir, name))
+            write = write_fact if name in FACTS else overwrite_table
+            write(df, table_path(lake_dir, name))
 
     counts = [(name, df.count(), error is None) for name, df in tables.items()]
     build = LakeBuild(spark.createDataFrame(counts, SUMMARY), error, reports)

@@ -8,6 +8,7 @@ wrote, read back from storage where that proves the files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from coinlake import schemas
-from coinlake.operators import charts, documents, incremental, model
+from coinlake.operators import charts, documents, incremental, model, quality
 from coinlake.operators.collection import UTC
 from coinlake.plans.build import build_lake as run_build
 from coinlake.session import cut_lineage, job_dir, use_lake_time_zone
@@ -29,11 +30,12 @@ def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return out_dir or job_dir(spark, name)
 
 
-def build_lake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_lake(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, raise_on_failure: bool = True
+) -> DataFrame:
     """Build the lake from landed rows; returns rows and whether each table was written.
 
-    A failed gate writes nothing; the summary then says written = false for all four
-    tables (``coinlake.plans.build.build_lake`` raises instead when asked to).
+    A failed gate writes nothing and raises an error that names the table, rule and count.
     """
     use_lake_time_zone(spark)
     result = run_build(
@@ -41,11 +43,55 @@ def build_lake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         landed.price_rows(spark, data_dir),
         landed.trend_rows(spark, data_dir),
         _out(spark, "lake", out_dir),
-        raise_on_failure=False,
+        raise_on_failure=raise_on_failure,
     )
     return result.summary
 
 
+def try_build_lake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``build_lake`` that reports a failed gate as written = false instead of raising."""
+    return build_lake(spark, data_dir, out_dir, raise_on_failure=False)
+
+
+def _stored(spark: SparkSession, fact: DataFrame, reports: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+    """Store a fact if its gate passes; returns the fact either way."""
+    fact = cut_lineage(fact)
+    if quality.first_failure(reports(fact).collect()) is None:
+        lake.write_fact(fact, path)
+    return fact
+
+
+def coin_metrics_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The price fact, written as Parquet unless its gate fails."""
+    use_lake_time_zone(spark)
+    fact = model.coin_metrics_fact(landed.price_rows(spark, data_dir))
+    return _stored(spark, fact, quality.coin_metrics_report, _out(spark, "coin_metrics", out_dir))
+
+
+def google_trends_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The interest fact, written as Parquet unless its gate fails."""
+    use_lake_time_zone(spark)
+    fact = model.google_trends_fact(landed.trend_rows(spark, data_dir))
+    return _stored(spark, fact, lambda rows: quality.google_trends_report(rows, False), _out(spark, "google_trends", out_dir))
+
+
+def coins_dim(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the coins dimension as Parquet; returns the table read back."""
+    use_lake_time_zone(spark)
+    path = _out(spark, "coins", out_dir)
+    lake.overwrite_table(model.coins_dim(landed.coin_meta(spark, data_dir)), path)
+    return lake.read_stored(spark, path, schemas.COINS)
+
+
+def time_dim(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the time dimension over the instants of both facts as Parquet; returns it read back."""
+    use_lake_time_zone(spark)
+    path = _out(spark, "time", out_dir)
+    rows = model.time_dim_from_landed(landed.price_rows(spark, data_dir), landed.trend_rows(spark, data_dir))
+    lake.overwrite_table(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 # The collectors' raw-zone layout: one metadata file and two folders of per-series files.
 RAW_META_FILE = "coin_meta_data.csv"
 RAW_PRICES_DIR = "coin_price_data"
@@ -150,10 +196,11 @@ def land_trend_results(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def upsert_coins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the coins dimension, merge the latest good documents into it, read it back."""
+    """Merge the latest good documents into the stored coins, read back; a new store starts from the landed rows."""
     use_lake_time_zone(spark)
     path = _out(spark, "coins", out_dir)
-    lake.overwrite_table(model.coins_dim(landed.coin_meta(spark, data_dir)), path)
+    if not lake.table_exists(spark, path, schemas.COINS):
+        lake.overwrite_table(model.coins_dim(landed.coin_meta(spark, data_dir)), path)
     stored = spark.read.schema(schemas.COINS).parquet(path)
     docs = documents.parse_coin_docs(landed.coin_docs(spark, data_dir))
     merged = cut_lineage(documents.upsert_coins(stored, docs))
@@ -174,20 +221,21 @@ def append_newer(spark: SparkSession, store: str, new: DataFrame, series, schema
     DataFrame does not change when the store does; a rerun with the same input appends
     nothing.
     """
-    stored = spark.read.schema(schema).parquet(store)
+    stored = lake.read_stored(spark, store, schema)
     delta = cut_lineage(incremental.rows_to_append(stored, new, series))
-    lake.append_table(delta, store)
+    lake.write_fact(delta, store, "append")
     return delta
 
 
 def incremental_price_load(
     spark: SparkSession, data_dir: str, cutoff: datetime = FRESHNESS_CUTOFF, out_dir: str | None = None
 ) -> DataFrame:
-    """Load prices landed before ``cutoff``, then append the newer rows landed after it."""
+    """Append the newer prices landed after ``cutoff``; a new store first gets those landed before it."""
     use_lake_time_zone(spark)
     store = _out(spark, "coin_metrics", out_dir)
     before, after = _split_at_cutoff(landed.price_rows(spark, data_dir), cutoff)
-    lake.overwrite_table(model.coin_metrics_fact(before), store)
+    if not lake.table_exists(spark, store, schemas.COIN_METRICS):
+        lake.write_fact(model.coin_metrics_fact(before), store)
     return append_newer(
         spark, store, model.coin_metrics_fact(after), incremental.PRICE_SERIES, schemas.COIN_METRICS
     )
@@ -196,11 +244,12 @@ def incremental_price_load(
 def incremental_trend_load(
     spark: SparkSession, data_dir: str, cutoff: datetime = FRESHNESS_CUTOFF, out_dir: str | None = None
 ) -> DataFrame:
-    """Load scores landed before ``cutoff``, then append the newer ones landed after it."""
+    """Append the newer scores landed after ``cutoff``; a new store first gets those landed before it."""
     use_lake_time_zone(spark)
     store = _out(spark, "google_trends", out_dir)
     before, after = _split_at_cutoff(landed.trend_rows(spark, data_dir), cutoff)
-    lake.overwrite_table(model.google_trends_fact(before), store)
+    if not lake.table_exists(spark, store, schemas.GOOGLE_TRENDS):
+        lake.write_fact(model.google_trends_fact(before), store)
     return append_newer(
         spark, store, model.google_trends_fact(after), incremental.TREND_SERIES, schemas.GOOGLE_TRENDS
     )
@@ -219,18 +268,19 @@ def rewrite_late_dates(
 ) -> DataFrame:
     """Rewrite whole every date partition that late rows touch; returns the rewritten rows.
 
-    The store is first built from the rows landed before ``cutoff``; the repair then
-    replaces exactly the touched dates with all rows of those dates.
+    A new store first gets the rows landed before ``cutoff``. The repair replaces exactly the
+    touched dates with all landed rows of those dates, and leaves the others as they are.
     """
     use_lake_time_zone(spark)
     store = _out(spark, "coin_metrics_by_date", out_dir)
     rows = landed.price_rows(spark, data_dir)
     before, after = _split_at_cutoff(rows, cutoff)
     stored = model.coin_metrics_fact(before)
-    lake.write_date_partitions(lake.with_recorded_date(stored), store)
+    if not lake.table_exists(spark, store, schemas.COIN_METRICS):
+        lake.write_date_partitions(lake.with_recorded_date(stored), store)
     late = incremental.late_rows(stored, model.coin_metrics_fact(after))
-    repaired = incremental.rows_of_dates(
-        model.coin_metrics_fact(rows), incremental.dates_to_repair(late)
+    repaired = cut_lineage(
+        incremental.rows_of_dates(model.coin_metrics_fact(rows), incremental.dates_to_repair(late))
     )
     lake.write_date_partitions(repaired, store)
     return repaired
@@ -244,7 +294,7 @@ def hourly_price_history(
     rows = charts.hourly_price_history(landed.chart_responses(spark, data_dir), currency)
     path = _out(spark, "coin_price_data", out_dir)
     csv_files.write_csv(
-        rows.withColumn("coin", F.col("coin_id")).repartitionByRange("coin", "date"),
+        rows.withColumn("coin", F.col("coin_id")).repartition("coin", F.trunc("date", "month")),
         path,
         partition_by="coin",
     )

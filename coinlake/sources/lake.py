@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coinlake import schemas
 
@@ -12,9 +14,38 @@ def table_path(lake_dir: str, table: str) -> str:
     return f"{lake_dir.rstrip('/')}/{table}"
 
 
+# Facts are stored by UTC date and by the micro-batch that wrote the rows, so that builds, incremental
+# loads and streams can share a table. Rows from builds and loads have batch -1.
+DATE, BATCH, LOADED = "recorded_date", "_batch", -1
+FACTS = ("coin_metrics", "google_trends")
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored table with the columns of ``schema`` alone, without those of its folders."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def read_table(spark: SparkSession, lake_dir: str, table: str) -> DataFrame:
     """A lake table, read with its declared schema."""
-    return spark.read.schema(schemas.LAKE_TABLES[table]).parquet(table_path(lake_dir, table))
+    return read_stored(spark, table_path(lake_dir, table), schemas.LAKE_TABLES[table])
+
+
+def table_exists(spark: SparkSession, path: str, schema: StructType) -> bool:
+    """Whether a table has been written to ``path``."""
+    try:
+        spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def write_fact(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Replace a whole fact table, or with mode ``append`` add rows to it."""
+    rows = df.withColumn(DATE, F.to_date("recorded_at")).withColumn(BATCH, F.lit(LOADED))
+    rows = rows.repartitionByRange(DATE, "coin_id", "recorded_at")
+    rows.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(DATE, BATCH).parquet(path)
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
@@ -22,10 +53,6 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
 def with_recorded_date(df: DataFrame) -> DataFrame:
     """Add the UTC calendar date of ``recorded_at`` as ``recorded_date``."""
     return df.withColumn("recorded_date", F.to_date("recorded_at"))

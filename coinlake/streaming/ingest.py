@@ -34,9 +34,8 @@ from pyspark.sql.types import (
 from coinlake import schemas
 from coinlake.operators import charts, joins, model
 from coinlake.session import use_lake_time_zone
+from coinlake.sources.lake import BATCH, DATE
 
-BATCH = "_batch"
-DATE = "recorded_date"
 
 
 class BatchStore:
@@ -74,6 +73,8 @@ class BatchStore:
             out = out.withColumn(DATE, F.to_date("recorded_at"))
         out = out.withColumn(BATCH, F.lit(batch_id).cast("int"))
         parts = [DATE, BATCH] if self.by_date else [BATCH]
+        if self.by_date:  # about one file for a date, and more only for large ones
+            out = out.repartitionByRange(DATE, "coin_id", "recorded_at")
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

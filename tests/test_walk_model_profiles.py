@@ -73,10 +73,13 @@ def test_walk_stops_on_responses_whose_follow_ups_loop(spark):
     assert (got[3].walk_state, got[3].chain, got[3].step) == ("waiting", 3, 0)
 
 
-def _brute_force_chain_steps(rows):
+def _brute_force_chain_steps(rows, currency):
     """Follow next requests one by one in Python, for a small list of walk rows."""
-    by_request = {(r.coin_id, r.attempt, r.request_start): r.response_id for r in rows}
-    succ = {r.response_id: by_request.get((r.coin_id, r.next_attempt, r.next_start)) for r in rows}
+    def request(r, attempt, start):
+        return r.coin_id, currency[r.response_id], attempt, start and start.replace(microsecond=0)
+
+    by_request = {request(r, r.attempt, r.request_start): r.response_id for r in rows}
+    succ = {r.response_id: by_request.get(request(r, r.next_attempt, r.next_start)) for r in rows}
     preds = {}
     for rid in sorted(succ, key=lambda i: next(r for r in rows if r.response_id == i).request_start):
         if succ[rid] is not None:
@@ -93,7 +96,19 @@ def _brute_force_chain_steps(rows):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_walk_matches_brute_force_on_landed_responses(spark, folder):
     rows = report_jobs.collection_walk(spark, data_dir(folder)).collect()
-    assert {r.response_id: (r.chain, r.step) for r in rows} == _brute_force_chain_steps(rows)
+    responses = landed.chart_responses(spark, data_dir(folder)).select("response_id", "currency").collect()
+    currency = {r.response_id: (r.currency or "").lower() for r in responses}
+    assert {r.response_id: (r.chain, r.step) for r in rows} == _brute_force_chain_steps(rows, currency)
+
+
+def test_walk_matches_whole_seconds_and_keeps_currencies_apart(spark):
+    s0 = datetime(2024, 1, 1, tzinfo=UTC)
+    sampled = s0 + timedelta(milliseconds=250)  # samples carry milliseconds, requests don't
+    s1 = s0 + timedelta(hours=2, minutes=1)
+    rows = [response(1, "alpha", "initial", s0, hourly_body(sampled, 3)), response(2, "alpha", "initial", s1, hourly_body(s1, 2))]
+    rows += [(r[0] + 2, r[1], "eur", *r[3:]) for r in rows]
+    got = {r.response_id: r for r in walk.collection_walk(spark.createDataFrame(rows, schemas.CHART_RESPONSES), END).collect()}
+    assert {i: got[i].next_response_id for i in (1, 3)} == {1: 2, 3: 4}
 
 
 def test_price_model_beats_nothing_worse_than_persistence(spark):

@@ -10,6 +10,7 @@ from coinlake.functions import parse_double, parse_timestamp
 from coinlake.operators import documents, incremental, joins, model, quality
 from coinlake.plans import build, lake_jobs, lake_queries, write_jobs
 from coinlake.sources import csv_files, landed, lake
+from coinlake.streaming.ingest import BatchStore
 from helpers import assert_same_bag, data_dir, duck_query
 
 CUTOFF = "2024-07-01 00:00:00"
@@ -20,7 +21,7 @@ FOLDERS = ["sf0.001", "odd"]
 def test_build_lake_reports_counts_and_refuses_bad_input(spark, folder, scratch_dir):
     path = data_dir(folder)
     out = os.path.join(scratch_dir, "lake")
-    summary = {r.table_name: r for r in write_jobs.build_lake(spark, path, out).collect()}
+    summary = {r.table_name: r for r in write_jobs.try_build_lake(spark, path, out).collect()}
     expected = {
         "coins": model.COINS_DIM_SQL,
         "coin_metrics": model.COIN_METRICS_FACT_SQL,
@@ -237,6 +238,32 @@ def test_build_from_the_csv_raw_zone_equals_build_from_landed_rows(spark, folder
     }
     from_landed = {
         r.table_name: (r.rows, r.written)
-        for r in write_jobs.build_lake(spark, path, os.path.join(scratch_dir, "lake")).collect()
+        for r in write_jobs.try_build_lake(spark, path, os.path.join(scratch_dir, "lake")).collect()
     }
     assert from_csv == from_landed
+
+
+def test_second_incremental_load_appends_nothing_and_loses_nothing(spark, scratch_dir):
+    path, store = data_dir("sf0.001"), os.path.join(scratch_dir, "coin_metrics")
+    first = write_jobs.incremental_price_load(spark, path, out_dir=store)
+    rows = lake.read_stored(spark, store, schemas.COIN_METRICS).count()
+    assert first.count() > 0
+    assert write_jobs.incremental_price_load(spark, path, out_dir=store).count() == 0
+    assert lake.read_stored(spark, store, schemas.COIN_METRICS).count() == rows
+
+
+def test_stream_store_adds_to_a_loaded_fact(spark, scratch_dir):
+    store = os.path.join(scratch_dir, "coin_metrics")
+    fact = model.coin_metrics_fact(landed.price_rows(spark, data_dir("sf0.001")))
+    lake.write_fact(fact.where("coin_id < 'm'"), store)
+    batches = BatchStore(spark, store, schemas.COIN_METRICS)
+    batches.write(fact.where("coin_id >= 'm'"), 0)
+    assert_same_bag(lake.read_stored(spark, store, schemas.COIN_METRICS).collect(), fact.collect())
+
+
+def test_repair_keeps_the_other_dates_of_a_store(spark, scratch_dir):
+    path, store = data_dir("sf0.001"), os.path.join(scratch_dir, "by_date")
+    write_jobs.date_partitioned_prices(spark, path, store)
+    before = lake.read_date_partitions(spark, store).count()
+    write_jobs.rewrite_late_dates(spark, path, out_dir=store)
+    assert lake.read_date_partitions(spark, store).count() == before
