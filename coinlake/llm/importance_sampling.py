@@ -62,12 +62,12 @@ def resample(
     cut = best_cut(levels)
     kept = scored.agg(F.avg((F.col("score") >= cut).cast("double"))).first()[0]
     if kept is None or kept == 1.0:
-        least = float("-inf")
+        least = float("-inf")  # all stay
     else:
         least = scored.agg(F.percentile_approx("key", 1.0 - kept, 100_000)).first()[0]
     docs = docs.drop("score")
     names = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in docs.schema)
-    return docs.mapInArrow(_score(weights, temperature, text_col, docs.columns), f"{names}, {schema}").where(F.col("key") >= least).drop("key")
+    return docs.mapInArrow(_score(weights, temperature, text_col, docs.columns), f"{names}, {schema}").where(F.col("key") > least).drop("key")
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
