@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinlake.llm.words import Words, mix, seeds, slices, split_words
+from coinlake.session import cut_lineage
 
 LEAST_WORDS = 25
 BASE = int(seeds(1, salt=51)[0])
@@ -35,6 +36,7 @@ def without_repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS, id_c
     runs = docs.mapInArrow(_runs(least_words), schema)
     where = F.struct("doc_id", "row_key", "start")
     firsts = runs.groupBy("run").agg(F.min(where).alias("first"), F.max(where).alias("last")).where("first <> last").drop("last")
+    firsts = cut_lineage(firsts, "repeats")  # joined on its own, so that Spark can split a run that many documents have
     again = runs.join(firsts, "run").where(where != F.col("first"))
     covered = again.groupBy("row_key").agg(F.collect_set(F.struct("start", "stop")).alias("covered"))
     schema = "doc_id long, text string, n_sentences int, n_removed int"
