@@ -54,8 +54,11 @@ def _with_prices(charts: DataFrame) -> DataFrame:
 
 
 def chart_samples(responses: DataFrame) -> DataFrame:
-    """One row per element of each series array of every HTTP 200 response."""
-    return _samples(parse_charts(responses))
+    """One row per element of each series array of every HTTP 200 response.
+
+    Each response is handled where it is read, without a shuffle.
+    """
+    return _samples(_ok(responses).withColumn("chart", F.from_json("body", schemas.CHART_BODY)))
 
 
 def _samples(charts: DataFrame) -> DataFrame:

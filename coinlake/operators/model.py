@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinlake.functions import calendar_parts, parse_double, parse_int, parse_timestamp
+from coinlake.schemas import price_csv_columns
 
 DEFAULT_CURRENCY = "usd"
 
@@ -37,14 +38,18 @@ def coins_dim(coin_meta: DataFrame) -> DataFrame:
 
 
 def type_prices(price_rows: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
-    """Landed price rows typed to the six price-fact columns (no de-duplication)."""
+    """Landed price rows typed to the six price-fact columns (no de-duplication).
+
+    The measures are the columns named after ``currency``, so no other currency can get its label.
+    """
+    date, price, market_cap, volume, coin_id = price_csv_columns(currency)
     return price_rows.select(
-        "coin_id",
-        parse_timestamp("date").alias("recorded_at"),
-        F.lit(currency).alias("currency"),
-        parse_double("price_usd").alias("price"),
-        parse_double("mcap_usd").alias("market_cap"),
-        parse_double("volume_usd").alias("volume"),
+        coin_id,
+        parse_timestamp(date).alias("recorded_at"),
+        F.lit(currency.lower()).alias("currency"),
+        parse_double(price).alias("price"),
+        parse_double(market_cap).alias("market_cap"),
+        parse_double(volume).alias("volume"),
     )
 
 

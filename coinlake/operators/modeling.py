@@ -4,19 +4,20 @@ Features per (coin, day) come from the two facts through one aggregation
 (``reports.daily_price_interest``): the day's mean log price, its lags and 7-day mean,
 and the day's mean 'token' search interest and its change. Windows run per coin over
 days, a table with one row per coin and day. The model is Spark ML's distributed
-linear regression; it is judged on later, held-out days against the persistence
-baseline (tomorrow's price equals today's).
+linear regression, fitted on the days before one date and judged on the later ones, beside the
+persistence baseline (tomorrow's price equals today's).
 """
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinlake.operators.reports import daily_price_interest
+from coinlake.session import cut_lineage
 
 FEATURES = (
     "log_price",
@@ -68,43 +69,32 @@ def daily_features(coin_metrics: DataFrame, google_trends: DataFrame) -> DataFra
 
 
 def split_by_time(features: DataFrame, test_share: float = TEST_SHARE) -> tuple[DataFrame, DataFrame]:
-    """Train on each coin's earlier days, test on its latest ``test_share`` of days."""
-    rank = F.percent_rank().over(Window.partitionBy("coin_id").orderBy("day"))
-    ranked = features.withColumn("_rank", rank)
-    train = ranked.where(F.col("_rank") < 1 - test_share).drop("_rank")
-    test = ranked.where(F.col("_rank") >= 1 - test_share).drop("_rank")
-    return train, test
+    """Split all coins at one date: training targets lie before it, and test days from it on."""
+    cut = features.agg(F.percentile_approx("day", 1 - test_share).alias("cut")).first()["cut"]
+    cut = F.lit(cut).cast("date")
+    return features.where(F.date_add("day", 1) < cut), features.where(F.col("day") >= cut)
 
 
-def _metrics(predictions: DataFrame, model: str, split: str) -> DataFrame:
-    scores = {}
-    for metric in ("rmse", "mae", "r2"):
-        scores[metric] = RegressionEvaluator(
-            labelCol=TARGET, predictionCol="prediction", metricName=metric
-        ).evaluate(predictions)
-    rows = predictions.count()
-    return predictions.sparkSession.createDataFrame(
-        [(model, split, rows, scores["rmse"], scores["mae"], scores["r2"])],
-        "model string, split string, rows long, rmse double, mae double, r2 double",
-    )
+def fit_price_model(features: DataFrame) -> PipelineModel:
+    """A model that adds ``prediction``, the next day's log price, to ``daily_features``."""
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    regression = LinearRegression(featuresCol="features", labelCol=TARGET, regParam=1e-4)
+    return Pipeline(stages=[assembler, regression]).fit(features)
 
 
-def price_model_training(coin_metrics: DataFrame, google_trends: DataFrame) -> DataFrame:
-    """Fit the model on earlier days; report train and held-out metrics beside the baseline."""
-    features = daily_features(coin_metrics, google_trends)
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+def price_model_training(coin_metrics: DataFrame, google_trends: DataFrame, model_dir: str) -> DataFrame:
+    """Fit the model on earlier days, save it to the new folder ``model_dir``, and predict the later days.
+
+    One row per coin and later day: the day's mean price, the next day's, and the predicted one.
+    """
+    features = cut_lineage(daily_features(coin_metrics, google_trends), "features")
     train, test = split_by_time(features)
-    train = assembler.transform(train).cache()
-    test = assembler.transform(test).cache()
-    model = LinearRegression(featuresCol="features", labelCol=TARGET, regParam=1e-4).fit(train)
-    results = [
-        _metrics(model.transform(train), "linear_regression", "train"),
-        _metrics(model.transform(test), "linear_regression", "test"),
-        _metrics(test.withColumn("prediction", F.col("log_price")), "persistence", "test"),
-    ]
-    train.unpersist()
-    test.unpersist()
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    model = fit_price_model(train)
+    model.save(model_dir)
+    return model.transform(test).select(
+        "coin_id",
+        "day",
+        F.exp("log_price").alias("mean_price"),
+        F.exp(TARGET).alias("next_mean_price"),
+        F.exp("prediction").alias("predicted_price"),
+    )

@@ -23,6 +23,7 @@ from coinlake.operators.series import (
     hours_between,
     pairs_of,
 )
+from coinlake.session import cut_lineage
 
 
 def _usable_prices(coin_metrics: DataFrame) -> DataFrame:
@@ -169,13 +170,18 @@ def shared_tickers(coins: DataFrame) -> DataFrame:
 
 
 def latest_prices(coin_metrics: DataFrame) -> DataFrame:
-    """Rows at each coin's latest instant; conflicting copies all returned."""
+    """Distinct rows at each coin's latest instant; conflicting copies all returned.
+
+    Takes typed rows, repeated or not. The latest instants are staged, one row per coin, so that
+    Spark knows their size and need not shuffle the prices to join them.
+    """
     latest = (
         coin_metrics.where(F.col("recorded_at").isNotNull())
         .groupBy("coin_id")
         .agg(F.max("recorded_at").alias("recorded_at"))
     )
-    return coin_metrics.join(latest, ["coin_id", "recorded_at"], "left_semi")
+    latest = cut_lineage(latest, "latest")
+    return coin_metrics.join(latest, ["coin_id", "recorded_at"], "left_semi").distinct()
 
 
 def daily_price_bars(coin_metrics: DataFrame) -> DataFrame:

@@ -46,12 +46,13 @@ def build_lake(
     lake_dir: str,
     strict: bool = False,
     raise_on_failure: bool = True,
+    currency: str = model.DEFAULT_CURRENCY,
 ) -> LakeBuild:
     """Build, check and (if the gates pass) overwrite coins, coin_metrics, google_trends, time."""
     spark = price_rows.sparkSession
     tables = {
         "coins": cut_lineage(model.coins_dim(coin_meta)),
-        "coin_metrics": cut_lineage(model.coin_metrics_fact(price_rows)),
+        "coin_metrics": cut_lineage(model.coin_metrics_fact(price_rows, currency)),
         "google_trends": cut_lineage(model.google_trends_fact(trend_rows)),
     }
     tables["time"] = cut_lineage(

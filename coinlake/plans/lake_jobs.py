@@ -118,7 +118,14 @@ def price_vs_interest_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earliest_joined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 earliest rows of the daily flagship."""
-    return joins.earliest_rows(price_vs_interest_daily(spark, data_dir), 100)
+    by_day = model.clustered_by_bucket("day", "coin_id")
+    return joins.earliest_price_vs_interest(
+        _prices(spark, data_dir, **by_day),
+        _trends(spark, data_dir, **by_day),
+        _coins(spark, data_dir),
+        100,
+        priced=_typed_prices(spark, data_dir),
+    )
 
 
 def token_keyword_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,12 @@ def open_lake(spark: SparkSession, lake_dir: str) -> dict[str, DataFrame]:
     return {name: lake.read_table(spark, lake_dir, name) for name in schemas.LAKE_TABLES}
 
 
+def register_views(spark: SparkSession, lake_dir: str) -> None:
+    """Make the tables known to ``spark.sql`` as coins, coin_metrics, google_trends and time."""
+    for name, table in open_lake(spark, lake_dir).items():
+        table.createOrReplaceTempView(name)
+
+
 def price_vs_interest_daily(spark: SparkSession, lake_dir: str) -> DataFrame:
     """'token' interest beside every price sample of the same coin and UTC day."""
     t = open_lake(spark, lake_dir)
@@ -35,7 +41,8 @@ def price_vs_interest_hourly(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def earliest_joined_rows(spark: SparkSession, lake_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` earliest rows of the daily join."""
-    return joins.earliest_rows(price_vs_interest_daily(spark, lake_dir), n)
+    t = open_lake(spark, lake_dir)
+    return joins.earliest_price_vs_interest(t["coin_metrics"], t["google_trends"], t["coins"], n)
 
 
 def preview(spark: SparkSession, lake_dir: str, table: str, n: int = 20) -> DataFrame:

@@ -20,7 +20,7 @@ from coinlake.operators.status import collection_status as status_per_coin
 from coinlake.operators.walk import collection_walk as walk_history
 from coinlake.plans.lake_jobs import _coins, _prices, _trends, _typed_prices, _typed_trends
 from coinlake.plans.lake_jobs import time_dim
-from coinlake.session import use_lake_time_zone
+from coinlake.session import job_dir, use_lake_time_zone
 from coinlake.sources import landed
 
 # End of the collection range the planning jobs use.
@@ -94,7 +94,7 @@ def shared_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows at each coin's latest price instant."""
-    return reports.latest_prices(_prices(spark, data_dir, cluster_by=("coin_id", "recorded_at")))
+    return reports.latest_prices(_typed_prices(spark, data_dir))
 
 
 def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,6 +310,7 @@ def collection_walk(spark: SparkSession, data_dir: str, end: datetime = COLLECTI
     return walk_history(_landed(spark, data_dir, "chart_responses"), end)
 
 
-def price_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the next-day price model; train and held-out metrics beside the baseline."""
-    return train_price_model(_prices(spark, data_dir), _trends(spark, data_dir))
+def price_model_training(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train and save the next-day price model; its predictions for the days after those it learned from."""
+    path = model_dir or job_dir(spark, "price_model")
+    return train_price_model(_prices(spark, data_dir), _trends(spark, data_dir), path)

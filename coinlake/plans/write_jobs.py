@@ -99,22 +99,27 @@ RAW_TRENDS_DIR = "google_trends_data"
 
 
 def build_lake_from_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, raise_on_failure: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    raise_on_failure: bool = True,
+    currency: str = model.DEFAULT_CURRENCY,
 ) -> DataFrame:
     """Build the lake from the collectors' CSV raw zone: ``coin_meta_data.csv``,
     ``coin_price_data/`` and ``google_trends_data/`` under ``data_dir``.
 
-    Same build, gates and writes as ``build_lake``; the CSV files are read in parallel
+    ``currency`` is that of the price files. Same build, gates and writes as ``build_lake``; the CSV files are read in parallel
     with declared all-string schemas (multi-line free text in the metadata).
     """
     use_lake_time_zone(spark)
     root = data_dir.rstrip("/")
     result = run_build(
         csv_files.read_meta_csv(spark, f"{root}/{RAW_META_FILE}"),
-        csv_files.read_prices_csv(spark, f"{root}/{RAW_PRICES_DIR}"),
+        csv_files.read_prices_csv(spark, f"{root}/{RAW_PRICES_DIR}", currency),
         csv_files.read_trends_csv(spark, f"{root}/{RAW_TRENDS_DIR}"),
         _out(spark, "lake", out_dir),
         raise_on_failure=raise_on_failure,
+        currency=currency,
     )
     return result.summary
 
@@ -189,6 +194,7 @@ def land_trend_results(spark: SparkSession, data_dir: str, out_dir: str | None =
     back = (
         spark.read.schema(LANDED_TRENDS)
         .option("header", True)
+        .option("escape", '"')
         .option("timestampFormat", csv_files.TIMESTAMP_FORMAT)
         .csv(path)
     )
@@ -301,6 +307,7 @@ def hourly_price_history(
     return (
         spark.read.schema(rows.schema)
         .option("header", True)
+        .option("escape", '"')
         .option("recursiveFileLookup", True)
         .option("timestampFormat", csv_files.TIMESTAMP_FORMAT)
         .csv(path)

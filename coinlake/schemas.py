@@ -32,7 +32,15 @@ META_COLUMNS = (
     "description",
     "github_url",
 )
-PRICE_CSV_COLUMNS = ("date", "price_usd", "mcap_usd", "volume_usd", "coin_id")
+
+
+def price_csv_columns(currency: str = "usd") -> tuple[str, ...]:
+    """Columns of a price CSV, whose measures are named after their currency."""
+    c = currency.lower()
+    return ("date", f"price_{c}", f"mcap_{c}", f"volume_{c}", "coin_id")
+
+
+PRICE_CSV_COLUMNS = price_csv_columns()
 TREND_CSV_COLUMNS = ("_c0", "date", "keyword_interest", "keyword", "coin_id")
 
 # Landed CSV content: every field a string, as a CSV reader returns it.

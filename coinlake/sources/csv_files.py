@@ -9,7 +9,7 @@ readers give those back as NULL and the empty string, so files round-trip exactl
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from coinlake import schemas
 
@@ -35,14 +35,15 @@ def read_meta_csv(spark: SparkSession, path: str, schema: StructType = schemas.R
     return _reader(spark, schema, multiline=True).csv(path)
 
 
-def read_prices_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_prices_csv(spark: SparkSession, path: str, currency: str = "usd") -> DataFrame:
     """A folder of per-coin price CSVs as one table of strings.
 
-    Headers are checked against the declared names, so a file with swapped columns fails
-    instead of loading values under the wrong names.
+    Headers are checked against the declared names, so a file with swapped columns or another
+    currency fails instead of loading values under the wrong names.
     """
+    schema = StructType([StructField(name, StringType()) for name in schemas.price_csv_columns(currency)])
     return (
-        _reader(spark, schemas.RAW_PRICES_CSV, multiline=False)
+        _reader(spark, schema, multiline=False)
         .option("enforceSchema", False)
         .csv(path)
     )

@@ -1,6 +1,7 @@
 """The history walk on a hand-built chain, the price model on held-out days, profiles
 against exact counts, and CSV round trips of free text. Response bodies are made up."""
 
+import math
 import os
 from datetime import datetime, timedelta, timezone
 
@@ -111,12 +112,10 @@ def test_walk_matches_whole_seconds_and_keeps_currencies_apart(spark):
     assert {i: got[i].next_response_id for i in (1, 3)} == {1: 2, 3: 4}
 
 
-def test_price_model_beats_nothing_worse_than_persistence(spark):
-    got = {(r.model, r.split): r for r in report_jobs.price_model_training(spark, data_dir("sf0.01")).collect()}
-    test, base = got[("linear_regression", "test")], got[("persistence", "test")]
-    assert test.rows == base.rows > 0
-    assert test.r2 > 0.95
-    assert test.rmse <= base.rmse * 1.10
+def test_price_model_predicts_later_days(spark):
+    got = report_jobs.price_model_training(spark, data_dir("sf0.01")).collect()
+    errors = [(abs(math.log(r.predicted_price / r.next_mean_price)), abs(math.log(r.mean_price / r.next_mean_price))) for r in got]
+    assert sum(e for e, _ in errors) <= 1.10 * sum(same for _, same in errors)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
