@@ -7,6 +7,8 @@ from pyspark.ml import PipelineModel
 
 from coinlake import schemas
 from coinlake.operators import charts, documents, joins, model, modeling, reports
+from coinlake.plans import lake_queries
+from coinlake.sources import lake
 
 
 def at(day, hour=0):
@@ -116,3 +118,13 @@ def test_price_model_uses_interest_and_can_be_loaded(spark, scratch_dir):
     errors = [(abs(r.predicted_price - r.next_mean_price), abs(r.mean_price - r.next_mean_price)) for r in got]
     assert sum(model for model, _ in errors) < 0.5 * sum(same for _, same in errors)
     assert PipelineModel.load(path).transform(modeling.daily_features(prices, trends)).where("prediction is not null").count() > len(got)
+
+
+def test_lake_tables_as_sql_views(spark, scratch_dir, prices, trends, coins):
+    lake.write_fact(prices, f"{scratch_dir}/coin_metrics")
+    lake.write_fact(trends, f"{scratch_dir}/google_trends")
+    lake.overwrite_table(coins, f"{scratch_dir}/coins")
+    lake.overwrite_table(model.time_dim(prices, trends), f"{scratch_dir}/time")
+    lake_queries.register_views(spark, scratch_dir)
+    got = spark.sql("select coin_id, max(price) from coin_metrics join time using (recorded_at) group by coin_id")
+    assert rows(got, "*") == [("alpha", 30.0), ("beta", 6.0)]
