@@ -1,8 +1,10 @@
 """Remove repeated passages: sentences covered by a run of sentences that occurred before.
 
-From every sentence on, the shortest run of sentences with at least ``LEAST_WORDS`` words is hashed, and so
-is the shortest one that ends with it; a long sentence may be a run of its own. Runs are joined on their
-hashes over all documents. All but the first occurrence lose their sentences.
+From every sentence on, the shortest run of two or more sentences with at least ``LEAST_WORDS`` words is
+hashed, and so is the shortest one that ends with it. Together they cover every longer run, so that a passage
+is found however many sentences it has, also when its first one is joined to unfinished text before it. A
+sentence of ``LONG_SENTENCE`` words is a run of its own. Runs are joined on their hashes over all documents.
+All but the first occurrence lose their sentences.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 from coinlake.llm.words import Words, mix, seeds, slices, split_words
 from coinlake.session import cut_lineage
 
-LEAST_WORDS = 25
+LEAST_WORDS = 4  # fewer are often initials, abbreviations or list numbers, which end like sentences
+LONG_SENTENCE = 25
 BASE = int(seeds(1, salt=51)[0])
 ENDS = np.zeros(256, bool)
 ENDS[[ord(c) for c in ".!?"]] = True
@@ -71,10 +74,12 @@ def _runs(least_words: int):
                 start = np.arange(count)
                 ahead = np.searchsorted(firsts, firsts[:-1] + least_words)  # the sentence after the run from here
                 back = np.searchsorted(firsts, firsts[1:] - least_words, side="right") - 1  # where the run to here starts
-                starts = np.concatenate([start, np.maximum(back, 0)])
-                stops = np.concatenate([ahead, start + 1])
-                inside = (starts >= np.tile(first[text], 2)) & (stops <= np.tile(first[text + 1], 2))
-                inside[count:] &= back >= 0
+                ahead, back = np.maximum(ahead, start + 2), np.minimum(back, start - 1)
+                long = np.flatnonzero(np.diff(firsts) >= LONG_SENTENCE)
+                starts = np.concatenate([start, back, long])
+                stops = np.concatenate([ahead, start + 1, long + 1])
+                own = text[np.concatenate([start, start, long])]
+                inside = (starts >= first[own]) & (stops <= first[own + 1])
                 pairs = np.unique(starts[inside] * (count + 1) + stops[inside])
                 starts, stops = pairs // (count + 1), pairs % (count + 1)
                 # sums of hashes times powers; a run's own sum is moved to power 0 by the inverse power
