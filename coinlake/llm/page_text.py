@@ -1,8 +1,9 @@
 """Main text of web pages, found where most pages of the same host have theirs.
 
-Every page's containers are scored by their text outside links. Each page votes for the path of its best
-container, generalised to tags and classes without numbers, and Spark adds up the votes of each host. The
-text is then taken from the winning path; a page without it falls back on its own best container.
+Every page's containers are scored by their text outside links. The best one is widened to the whole article,
+since titles, leads and further sections often stand outside the container of the longest text. Each page votes
+for the path of what it found, generalised to tags and classes without numbers, and Spark adds up the votes of
+each host. The text is then taken from the winning path; a page without it falls back on its own article.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ BLOCKS = CONTAINERS | ASIDE_TAGS | set(
     "html head address blockquote dd details dl dt fieldset figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 ALONE = set("area base br col embed hr img input link meta param source track wbr".split())
+TITLES = {"h1", "h2"}  # often links to their own page
 CLOSED_BY_BLOCK = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 SAME_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SPACE = re.compile(r"\s+")
@@ -62,8 +64,10 @@ class Page:
 
     def __init__(self, html: str) -> None:
         self.paths = ["html"]  # of containers, by number
+        self.tags = ["html"]
         self.parents = [-1]
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters in links
+        self.own = [0]  # each container's own characters of article text, less those of links and of text beside the article
         stack = [("html", 0, False)]  # open tags with their container, and whether they are beside the article
         text: list[str] = []
         linked = at = 0
@@ -72,8 +76,11 @@ class Page:
             nonlocal linked
             if text:
                 line = SPACE.sub(" ", unescape("".join(text))).strip()
-                if line and not stack[-1][2]:
-                    self.blocks.append((stack[-1][1], line, linked))
+                tag, container, aside = stack[-1]
+                if line and not aside:
+                    self.blocks.append((container, line, linked))
+                beside = aside or (2 * linked > len(line) and tag not in TITLES)
+                self.own[container] += -len(line) if beside else len(line)
                 text.clear()
             linked = 0
 
@@ -113,7 +120,9 @@ class Page:
                 classes = CLASS.search(part[4]) if "=" in part[4] else None
                 label = re.sub(r"\d+", "", ".".join(sorted(classes[1].strip("\"'").lower().split()))) if classes else ""
                 self.paths.append(f"{self.paths[container]}/{tag}.{label}" if label else f"{self.paths[container]}/{tag}")
+                self.tags.append(tag)
                 self.parents.append(container)
+                self.own.append(0)
                 container = len(self.paths) - 1
             stack.append((tag, container, aside))
         text.append(html[at:])
@@ -130,6 +139,25 @@ class Page:
         best = max(range(len(scores)), key=lambda k: (scores[k], k))
         return best, int(scores[best])
 
+    def article(self) -> tuple[int, int]:
+        """The container of the whole article, and the score of the best one in it.
+
+        That is at least the article or main element around the best container, and otherwise the outermost
+        ancestor that adds more article text than links and text beside the article.
+        """
+        found, score = self.best()
+        above = [found]
+        while self.parents[above[-1]] >= 0:
+            above.append(self.parents[above[-1]])
+        found = next((k for k in above if self.tags[k] in ("article", "main")), found)
+        inside = self.own.copy()
+        for k in range(len(inside) - 1, 0, -1):  # parents come before their children
+            inside[self.parents[k]] += inside[k]
+        for k in above[above.index(found) + 1 :]:
+            if inside[k] > inside[found]:
+                found = k
+        return found, score
+
     def text(self, path: str | None) -> str:
         """The blocks inside containers of this path, or inside the best one if there are none."""
         inside = [False] * len(self.paths)
@@ -137,7 +165,7 @@ class Page:
             inside[k] = own == path or (self.parents[k] >= 0 and inside[self.parents[k]])
         lines = [line for container, line, _ in self.blocks if inside[container]]
         if not lines and self.blocks:
-            path = self.paths[self.best()[0]]
+            path = self.paths[self.article()[0]]
             lines = [line for container, line, _ in self.blocks if f"{self.paths[container]}/".startswith(f"{path}/")]
         return "\n".join(lines)
 
@@ -148,9 +176,9 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
             page = Page(html.as_py() or "")
             if page.blocks:
-                best, score = page.best()
+                found, score = page.article()
                 hosts.append(host)
-                paths.append(page.paths[best])
+                paths.append(page.paths[found])
                 scores.append(score)
         yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(scores, pa.int64())], ["host", "path", "score"])
 
