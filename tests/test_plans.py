@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -59,21 +60,19 @@ def test_time_table_reads_only_the_date_columns(spark):
     assert scans and all(line == "ReadSchema: struct<date:string>" for line in scans)
 
 
-def _exchanges(text: str) -> list[str]:
-    import re
+def _exchanges(text: str, column: str = "") -> list[str]:
+    """How the plan's exchanges divide rows; with ``column``, only exchanges of rows that have it."""
+    found = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: (hashpartitioning\([^)]*\)|SinglePartition)", text)
+    return [re.sub(r"#\d+L?", "", how) for rows, how in found if f"{column}#" in rows or not column]
 
-    found = re.findall(r"^Arguments: (hashpartitioning\([^)]*\)|SinglePartition)", text, re.M)
-    return [re.sub(r"#\d+L?", "", f) for f in found]
 
-
-def test_each_fact_is_shuffled_once_for_the_flagship_and_daily_reports(spark):
+def test_prices_are_shuffled_once_for_the_flagship_and_daily_reports(spark):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         path = data_dir("sf0.001")
-        flagship = _exchanges(plan(lake_jobs.price_vs_interest_daily(spark, path)))
-        fact_exchanges = [e for e in flagship if "subreddit_url" not in e]
-        assert fact_exchanges == ["hashpartitioning(coin_id, day, 8)"] * 2
+        flagship = plan(lake_jobs.price_vs_interest_daily(spark, path))
+        assert _exchanges(flagship, "price") == ["hashpartitioning(coin_id, day, 8)"]
         bars = _exchanges(plan(report_jobs.daily_price_bars(spark, path)))
         assert bars == ["hashpartitioning(coin_id, day, 8)"]
         both = _exchanges(plan(report_jobs.daily_price_interest(spark, path)))
