@@ -9,10 +9,13 @@ from coinlake.llm import (
     decontamination,
     importance_sampling,
     language_spans,
+    merkle_manifest,
     page_text,
     pitman_yor,
     poisson_mixing,
+    sequence_packing,
     signature_join,
+    source_divergence,
     span_dedup,
     token_store,
     winnowing,
@@ -77,3 +80,30 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = pitman_yor.score_texts(table(spark, data_dir, "documents"), "crc32(cast(doc_id as string)) % 10 <> 0")
     names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return scores.select("doc_id", (~F.col("training")).alias("held_out"), *names)
+
+
+def tampering_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the manifest notices one more in n_chars, in a seventh of the documents, each altered alone."""
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    more = {"n_chars": F.col("n_chars").cast("long") + 1}
+    found = merkle_manifest.manifest(table(spark, data_dir, "documents"), changes=more, changed=altered)
+    neighbours = F.array_join(F.transform("proof", lambda step: F.substring(step, 2, 64)), "")
+    return found.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(neighbours, 256).alias("proof_sha256"),
+        F.col("version_root").alias("folded_root"),
+        (F.col("version_root") == F.col("root")).alias("verified"),
+    )
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the words of sources differ, by language: lang, source, part, item, value, rank."""
+    return source_divergence.divergence(table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document stands in training sequences of 1,024 ids: doc_id, piece, start, length, ids_crc32, sequence_id, offset."""
+    return sequence_packing.packed(table(spark, data_dir, "documents"))
