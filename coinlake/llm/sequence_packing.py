@@ -49,7 +49,8 @@ def write_sequences(
     # each task has numbered its own pieces of a length; count those of the tasks before it
     tasks = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     earlier = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
-    tasks = tasks.select("length", "task", earlier.alias("earlier"), "n")
+    # stored, its size is known, and Spark needn't shuffle the pieces to join it while it is small
+    tasks = cut_lineage(tasks.select("length", "task", earlier.alias("earlier"), "n"), "turns")
     counts = np.zeros(capacity + 1, np.int64)
     for length, count in tasks.groupBy("length").agg(F.sum("n")).collect():  # a row for each length
         counts[length] = count
