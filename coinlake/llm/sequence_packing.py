@@ -44,7 +44,9 @@ def write_sequences(
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     schema = "task int, turn long, doc_id long, piece int, start long, length int, ids binary"
-    pieces = cut_lineage(docs.mapInArrow(_pieces(tokenizer_file, end_id, capacity), schema), "pieces")
+    staged = job_dir(docs.sparkSession, "pieces")
+    docs.mapInArrow(_pieces(tokenizer_file, end_id, capacity), schema).write.option("compression", "zstd").parquet(staged)
+    pieces = docs.sparkSession.read.schema(schema).parquet(staged)
 
     # each task has numbered its own pieces of a length; count those of the tasks before it
     tasks = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
@@ -62,7 +64,7 @@ def write_sequences(
     whole = F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
     pieces_of = F.transform("parts", lambda part: part.dropFields("ids"))
     sequences = placed.groupBy("sequence_id").agg(parts.alias("parts"))
-    sequences.select("sequence_id", whole.alias("ids"), pieces_of.alias("pieces")).write.parquet(path)
+    sequences.select("sequence_id", whole.alias("ids"), pieces_of.alias("pieces")).write.option("compression", "zstd").parquet(path)
 
 
 def packed_pieces(spark: SparkSession, path: str) -> DataFrame:
