@@ -1,12 +1,9 @@
 """Structured Streaming over landing folders, exactly once across stops and restarts.
 
 Landed files arrive in a folder; a file-source stream picks them up in arrival order.
-Each micro-batch is handled by ``foreachBatch`` and written to a *batch store*: a Parquet
-table partitioned by ``_batch`` (the micro-batch id), plus ``recorded_date`` where rows
-have an instant. Writing a batch replaces only its own ``_batch`` partitions, and
-de-duplication compares a batch only with rows of *earlier* batches, so a batch that
-Spark replays after a crash produces and writes exactly the same rows: nothing is lost
-and nothing repeats. No watermark is used: files landed months late are still merged.
+Each micro-batch is handled by ``foreachBatch``. A batch adds to a fact the rows that the fact
+lacks, so a batch that Spark replays after a crash adds only what the first attempt didn't write:
+nothing is lost and nothing repeats. No watermark is used: files landed months late are still merged.
 
 De-duplication state lives in the lake itself, not in executor state stores: a batch
 reads only the date partitions its own rows touch.
@@ -21,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
-    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -34,60 +30,45 @@ from pyspark.sql.types import (
 from coinlake import schemas
 from coinlake.operators import charts, joins, model
 from coinlake.session import use_lake_time_zone
-from coinlake.sources.lake import BATCH, DATE
-
+from coinlake.sources.lake import BATCH, DATE, LOADED, merge_small_files, on_dates, table_exists, with_batches, write_fact
 
 
 class BatchStore:
-    """An append-only Parquet table whose micro-batch writes are idempotent."""
+    """A Parquet table whose rows know the micro-batch that wrote them.
+
+    With ``by_date`` it is a fact table, which builds, loads and repairs share: a batch adds the rows that
+    the table lacks. Otherwise a batch has a folder of its own, which a replay replaces.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, by_date: bool = True):
         self.spark, self.path, self.schema, self.by_date = spark, path, schema, by_date
-        extra = [StructField(DATE, DateType())] if by_date else []
-        self._stored = StructType(schema.fields + extra + [StructField(BATCH, IntegerType())])
+        self._stored = with_batches(schema) if by_date else StructType([*schema.fields, StructField(BATCH, IntegerType())])
 
     def _all(self) -> DataFrame:
-        try:
+        if table_exists(self.spark, self.path, self._stored):
             return self.spark.read.schema(self._stored).parquet(self.path)
-        except Exception as err:  # the store has no files before its first batch
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return self.spark.createDataFrame([], self._stored)
-            raise
-
-    def before(self, batch_id: int, dates: DataFrame | None = None) -> DataFrame:
-        """Rows written by batches before ``batch_id``, only on ``dates`` when given."""
-        rows = self._all().where(F.col(BATCH) < F.lit(batch_id))
-        if dates is not None and self.by_date:
-            wanted = [r[0] for r in dates.collect()]
-            present = [d for d in wanted if d is not None]
-            keep = F.col(DATE).isin(present) if present else F.lit(False)
-            if len(present) < len(wanted):
-                keep = keep | F.col(DATE).isNull()
-            rows = rows.where(keep)
-        return rows.select(*self.schema.names)
+        return self.spark.createDataFrame([], self._stored)  # before its first batch
+
+    def until(self, batch_id: int, dates: DataFrame) -> DataFrame:
+        """Rows on ``dates`` (a column ``recorded_date``) written by batches up to ``batch_id``, by builds or by loads."""
+        rows = on_dates(self._all(), dates)
+        return rows.where(F.coalesce(BATCH, F.lit(LOADED)) <= F.lit(batch_id)).select(*self.schema.names)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Replace this batch's partitions with ``rows``."""
+        """Add a batch's rows to a fact, or replace its own folder."""
         out = rows.select(*self.schema.names)
         if self.by_date:
-            out = out.withColumn(DATE, F.to_date("recorded_at"))
+            write_fact(out, self.path, "append", batch_id)
+            return
         out = out.withColumn(BATCH, F.lit(batch_id).cast("int"))
-        parts = [DATE, BATCH] if self.by_date else [BATCH]
-        if self.by_date:  # about one file for a date, and more only for large ones
-            out = out.repartitionByRange(DATE, "coin_id", "recorded_at")
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*parts)
-            .parquet(self.path)
-        )
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(self.path)
 
     def read(self) -> DataFrame:
         """Everything stored, without the bookkeeping columns."""
         return self._all().select(*self.schema.names)
 
     def of_batch(self, batch_id: int) -> DataFrame:
-        """The rows one batch wrote (its partitions only)."""
+        """The rows that one batch added."""
         return self._all().where(F.col(BATCH) == F.lit(batch_id)).select(*self.schema.names)
 
 
@@ -96,10 +77,9 @@ def _same_row(left: DataFrame, right: DataFrame, columns) -> Column:
 
 
 def new_rows(batch: DataFrame, store: BatchStore, batch_id: int) -> DataFrame:
-    """Distinct rows of ``batch`` not already written by an earlier batch."""
+    """Distinct rows of ``batch`` that the store lacks; after a crash, those that the first attempt didn't write."""
     rows = batch.distinct()
-    dates = rows.select(F.to_date("recorded_at").alias("d")).distinct()
-    old = store.before(batch_id, dates)
+    old = store.until(batch_id, rows.select(F.to_date("recorded_at").alias(DATE)))
     return rows.join(old, _same_row(rows, old, rows.columns), "left_anti")
 
 
@@ -148,8 +128,13 @@ def start_fact_ingest(
     kind: str = "prices",
     available_now: bool = False,
     fmt: str = "parquet",
+    merge_every: int = 50,
 ) -> StreamingQuery:
-    """Type and de-duplicate landed price (or trend) rows into the fact's batch store."""
+    """Type and de-duplicate landed price (or trend) rows into the fact table.
+
+    After every ``merge_every`` batches, dates with many small files are merged, so that later batches
+    don't have to list and open ever more of them.
+    """
     use_lake_time_zone(spark)
     typed, raw, fact_schema = {
         "prices": (model.type_prices, schemas.PRICE_ROWS, schemas.COIN_METRICS),
@@ -159,6 +144,8 @@ def start_fact_ingest(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.write(new_rows(typed(batch), store, batch_id), batch_id)
+        if batch_id % merge_every == merge_every - 1:
+            merge_small_files(spark, store_dir, fact_schema)
 
     stream = read_landing(spark, landing_dir, raw, fmt=fmt)
     return _start(stream, handle, checkpoint_dir, available_now)
@@ -268,12 +255,12 @@ def start_interest_join_hourly(
             trends,
             batch_id,
         )
-        # store the new rows first and read them back: a replay rewrites the same partitions
+        # store the new rows first and read them back: after a replay they are the same
         prices.write(p_new, batch_id)
         trends.write(t_new, batch_id)
         p_new, t_new = prices.of_batch(batch_id), trends.of_batch(batch_id)
-        p_old = prices.before(batch_id, t_new.select(F.to_date("recorded_at")).distinct())
-        t_old = trends.before(batch_id, p_new.select(F.to_date("recorded_at")).distinct())
+        p_old = prices.until(batch_id - 1, t_new.select(F.to_date("recorded_at").alias(DATE)))
+        t_old = trends.until(batch_id - 1, p_new.select(F.to_date("recorded_at").alias(DATE)))
         joined = join(p_new, t_old).unionByName(join(p_old, t_new)).unionByName(join(p_new, t_new))
         output.write(joined, batch_id)
 
