@@ -37,8 +37,8 @@ def coins_dim(coin_meta: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def type_prices(price_rows: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
-    """Landed price rows typed to the six price-fact columns (no de-duplication).
+def type_prices(price_rows: DataFrame, currency: str = DEFAULT_CURRENCY, *carried: str | Column) -> DataFrame:
+    """Landed price rows typed to the six price-fact columns (no de-duplication), with the ``carried`` ones.
 
     The measures are the columns named after ``currency``, so no other currency can get its label.
     """
@@ -50,16 +50,18 @@ def type_prices(price_rows: DataFrame, currency: str = DEFAULT_CURRENCY) -> Data
         parse_double(price).alias("price"),
         parse_double(market_cap).alias("market_cap"),
         parse_double(volume).alias("volume"),
+        *carried,
     )
 
 
-def type_trends(trend_rows: DataFrame) -> DataFrame:
-    """Landed trend rows typed to the four interest-fact columns (no de-duplication)."""
+def type_trends(trend_rows: DataFrame, *carried: str | Column) -> DataFrame:
+    """Landed trend rows typed to the four interest-fact columns (no de-duplication), with the ``carried`` ones."""
     return trend_rows.select(
         "coin_id",
         parse_timestamp("date").alias("recorded_at"),
         "keyword",
         parse_int("keyword_interest").alias("trend_value"),
+        *carried,
     )
 
 
