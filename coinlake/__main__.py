@@ -20,10 +20,10 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinlake.plans import lake_jobs, lake_queries, report_jobs, write_jobs
+from coinlake.plans import lake_jobs, lake_queries, lake_runs, report_jobs, write_jobs
 
 # Jobs over landed tables, and (prefixed "lake.") queries over a built lake.
-MODULES = ((lake_jobs, ""), (report_jobs, ""), (write_jobs, ""), (lake_queries, "lake."))
+MODULES = ((lake_jobs, ""), (report_jobs, ""), (write_jobs, ""), (lake_runs, ""), (lake_queries, "lake."))
 
 
 def jobs() -> dict:

@@ -201,6 +201,13 @@ def hourly_price_history(responses: DataFrame, currency: str = "usd") -> DataFra
     )
 
 
+def hourly_samples(responses: DataFrame) -> DataFrame:
+    """Aligned rows of all usable hourly responses, with their currency in lower case and ``fetched_at``."""
+    aligned = with_frequency(_aligned(_with_prices(parse_charts(responses)))).where(F.col("frequency") == "hourly")
+    envelopes = responses.select("response_id", F.lower("currency").alias("currency"), "fetched_at")
+    return aligned.join(envelopes, "response_id")
+
+
 def next_windows(responses: DataFrame, end: datetime | None = None) -> DataFrame:
     """The follow-up request for each parsed HTTP 200 response.
 
@@ -295,13 +302,17 @@ RESPONSE_FREQUENCY_SQL = (
     _chart_sql() + "SELECT response_id, coin_id, frequency, first_gap_seconds FROM classed"
 )
 
-HOURLY_PRICE_HISTORY_SQL = _chart_sql("usd") + """
-SELECT a.recorded_at AS date, a.price AS price_usd, a.market_cap AS mcap_usd,
-       a.volume AS volume_usd, a.coin_id
+def hourly_price_history_sql(currency: str) -> str:
+    return _chart_sql(currency) + f"""
+SELECT a.recorded_at AS date, a.price AS price_{currency}, a.market_cap AS mcap_{currency},
+       a.volume AS volume_{currency}, a.coin_id
 FROM with_prices a JOIN classed c ON a.response_id = c.response_id
 WHERE c.frequency = 'hourly'
 """
 
+
+HOURLY_PRICE_HISTORY_SQL = hourly_price_history_sql("usd")
+
 USABLE_CHART_RESPONSES_SQL = """
 SELECT response_id, coin_id, reason IS NULL AS usable, reason FROM (
   SELECT response_id, coin_id,

@@ -6,8 +6,11 @@
 2. The time table is built from the staged facts.
 3. Both gates run over the staged facts, reading only the columns they check; only
    their report rows reach the driver.
-4. Only when no fatal rule fails are all four tables overwritten. A failed gate writes
-   nothing, so the lake is never left half old and half new by a bad load.
+4. Only when no fatal rule fails are the four tables published, all at once (see
+   ``sources.versions``). A failed gate writes nothing, and a build that stops midway leaves
+   readers with the version before.
+
+``publish_clean_lake`` builds from rows that break the gates: it sets these aside first.
 """
 
 from __future__ import annotations
@@ -17,9 +20,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from coinlake.operators import model, quality
+from coinlake.operators import cleaning, model, quality
 from coinlake.session import cut_lineage
-from coinlake.sources.lake import FACTS, overwrite_table, table_path, write_fact
+from coinlake.sources import versions
 
 SUMMARY = StructType(
     [
@@ -48,7 +51,7 @@ def build_lake(
     raise_on_failure: bool = True,
     currency: str = model.DEFAULT_CURRENCY,
 ) -> LakeBuild:
-    """Build, check and (if the gates pass) overwrite coins, coin_metrics, google_trends, time."""
+    """Build, check and (if the gates pass) publish coins, coin_metrics, google_trends and time."""
     spark = price_rows.sparkSession
     tables = {
         "coins": cut_lineage(model.coins_dim(coin_meta)),
@@ -64,9 +67,7 @@ def build_lake(
     error = quality.first_failure(reports)
 
     if error is None:
-        for name, df in tables.items():
-            write = write_fact if name in FACTS else overwrite_table
-            write(df, table_path(lake_dir, name))
+        versions.publish(spark, tables, lake_dir)
 
     counts = [(name, df.count(), error is None) for name, df in tables.items()]
     build = LakeBuild(spark.createDataFrame(counts, SUMMARY), error, reports)
@@ -75,6 +76,28 @@ def build_lake(
     return build
 
 
+def publish_clean_lake(
+    coin_meta: DataFrame, price_rows: DataFrame, trend_rows: DataFrame, lake_dir: str, currency: str = model.DEFAULT_CURRENCY
+) -> int:
+    """Publish a lake of the rows that pass both gates; returns its version.
+
+    The rejected rows, with their reasons, are its fifth table ``quarantine``. ``price_rows`` also need
+    ``landed_at``, which settles conflicting prices.
+    """
+    prices = cut_lineage(cleaning.clean_prices(price_rows, currency), "prices")
+    trends = cut_lineage(cleaning.clean_trends(trend_rows), "trends")
+    kept = [rows.where("reason is null").drop("reason") for rows in (prices, trends)]
+    quality.enforce(quality.coin_metrics_report(kept[0]).collect() + quality.google_trends_report(kept[1]).collect())
+    tables = {
+        "coins": model.coins_dim(coin_meta),
+        "coin_metrics": kept[0],
+        "google_trends": kept[1],
+        "time": model.time_dim(*kept),
+        "quarantine": cleaning.rejected_rows(prices, trends),
+    }
+    return versions.publish(price_rows.sparkSession, tables, lake_dir)
+
+
 def _build_lake_sql() -> str:
     passed = (
         f"(SELECT bool_and(passed OR NOT fatal) FROM ("

@@ -12,8 +12,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from coinlake import schemas
-from coinlake.operators import charts, collection, documents, model, profiles, reports
+from coinlake.operators import charts, collection, documents, market, model, profiles, reports
 from coinlake.operators.collection import UTC
+from coinlake.operators.interest_scale import rescale_interest as put_on_one_scale
 from coinlake.operators.modeling import price_model_training as train_price_model
 from coinlake.operators.series import BUCKET, bucket_of
 from coinlake.operators.status import collection_status as status_per_coin
@@ -314,3 +315,24 @@ def price_model_training(spark: SparkSession, data_dir: str, model_dir: str | No
     """Train and save the next-day price model; its predictions for the days after those it learned from."""
     path = model_dir or job_dir(spark, "price_model")
     return train_price_model(_prices(spark, data_dir), _trends(spark, data_dir), path)
+
+
+def price_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly model inputs of the 'core' coins beside the change of the whole market, with the next close as target."""
+    watchlists = _landed(spark, data_dir, "watchlists")
+    return market.price_model_inputs(_typed_prices(spark, data_dir), _trends(spark, data_dir), watchlists)
+
+
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily index of the 'market' coins, weighted by market cap."""
+    return market.market_index(_typed_prices(spark, data_dir), _landed(spark, data_dir, "watchlists"))
+
+
+def interest_surge_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The average price path before and after surges of search interest."""
+    return market.interest_surge_study(_landed(spark, data_dir, "model_hours"))
+
+
+def rescale_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search-interest scores with the weekly pulls of each file on one scale."""
+    return put_on_one_scale(_landed(spark, data_dir, "trend_rows"))

@@ -97,6 +97,12 @@ INTEREST_RESPONSES = StructType(
     ]
 )
 
+# Prepared hourly inputs of the price model.
+MODEL_HOURS = StructType(
+    [StructField("coin_id", StringType()), StructField("hour", TimestampType())]
+    + [StructField(c, DoubleType()) for c in ("close", "token_interest", "coin_interest")]
+)
+
 LANDED_TABLES = {
     "watchlists": WATCHLISTS,
     "coin_meta": RAW_META,
@@ -105,6 +111,7 @@ LANDED_TABLES = {
     "trend_rows": TREND_ROWS,
     "chart_responses": CHART_RESPONSES,
     "interest_responses": INTEREST_RESPONSES,
+    "model_hours": MODEL_HOURS,
 }
 
 # JSON payloads, only the fields the lake keeps.
@@ -169,6 +176,11 @@ TIME = StructType(
 )
 COIN_METRICS_BY_DATE = StructType(COIN_METRICS.fields + [StructField("recorded_date", DateType())])
 
+# Fact rows set aside by a clean build.
+QUARANTINE = StructType(
+    [StructField("table_name", StringType()), StructField("reason", StringType()), *COIN_METRICS.fields, *GOOGLE_TRENDS.fields[2:]]
+)
+
 LAKE_TABLES = {
     "coins": COINS,
     "coin_metrics": COIN_METRICS,

@@ -35,13 +35,13 @@ def read_meta_csv(spark: SparkSession, path: str, schema: StructType = schemas.R
     return _reader(spark, schema, multiline=True).csv(path)
 
 
-def read_prices_csv(spark: SparkSession, path: str, currency: str = "usd") -> DataFrame:
-    """A folder of per-coin price CSVs as one table of strings.
+def read_prices_csv(spark: SparkSession, path: str, currency: str = "usd", *carried: str) -> DataFrame:
+    """A folder of per-coin price CSVs as one table of strings, with further columns ``carried``.
 
     Headers are checked against the declared names, so a file with swapped columns or another
     currency fails instead of loading values under the wrong names.
     """
-    schema = StructType([StructField(name, StringType()) for name in schemas.price_csv_columns(currency)])
+    schema = StructType([StructField(name, StringType()) for name in (*schemas.price_csv_columns(currency), *carried)])
     return (
         _reader(spark, schema, multiline=False)
         .option("enforceSchema", False)

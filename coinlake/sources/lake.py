@@ -29,7 +29,7 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def read_table(spark: SparkSession, lake_dir: str, table: str) -> DataFrame:
-    """A lake table, read with its declared schema."""
+    """A table of one lake folder, read with its declared schema."""
     return read_stored(spark, table_path(lake_dir, table), schemas.LAKE_TABLES[table])
 
 

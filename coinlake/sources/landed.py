@@ -48,3 +48,7 @@ def chart_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, data_dir, "interest_responses")
+
+
+def model_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_landed(spark, data_dir, "model_hours")

@@ -17,6 +17,7 @@ LANDED = (
     "trend_rows",
     "chart_responses",
     "interest_responses",
+    "model_hours",
 )
 
 
