@@ -89,15 +89,12 @@ def _classes(docs: DataFrame, percent: int, shingle_words: int) -> tuple[DataFra
     texts = docs.join(found, "row_key").dropDuplicates(["set_id"]).select("set_id", "text")
     shingled = cut_lineage(texts.mapInArrow(_shingled(shingle_words), "set_id long, shingles array<long>"), "shingles")
 
-    links = _links(_parts(members.where(F.col("band") < FIRST_BANDS)), shingled, percent)
-    classes = connected_components(links)
+    classes = connected_components(_links(_parts(members.where(F.col("band") < FIRST_BANDS)), shingled, percent))
     rest = _apart(members, classes).where((F.col("band") >= FIRST_BANDS) | (F.col("load") > PART_LOAD))
-    links = links.union(_links(_parts(rest), shingled, percent))
-    classes = connected_components(links)
+    classes = connected_components(_links(_parts(rest), shingled, percent), classes)
     large = _apart(members.where(F.col("load") > PART_LOAD), classes)
     if not large.isEmpty():
-        links = links.union(_links(_across_parts(large), shingled, percent))
-        classes = connected_components(links)
+        classes = connected_components(_links(_across_parts(large), shingled, percent), classes)
     sets = sets.select("set_id", "doc_id").join(classes.withColumnRenamed("node", "set_id"), "set_id", "left")
     return rows.drop("bands"), sets.withColumn("component", F.coalesce("component", "set_id"))
 
