@@ -30,7 +30,7 @@ SCRIPT = np.zeros(256, np.int8)
 SCRIPT[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = 1
 for number, (low, high) in enumerate([(0xC3, 0xCC), (0xCD, 0xCF), (0xD0, 0xD3), (0xD4, 0xD7), (0xD8, 0xDF), (0xE0, 0xE1), (0xE3, 0xE9), (0xEA, 0xED)], 1):
     SCRIPT[low : high + 1] = number
-SCRIPTS = 9
+OTHER, SCRIPTS = 9, 10
 
 
 def main_languages(
@@ -62,11 +62,20 @@ def _trigrams(words: Words) -> np.ndarray:
     return (mix(hashed) >> np.uint64(64 - BITS)).astype(np.int32)
 
 
-def _scripts(words: Words) -> np.ndarray:
-    """Each word's script; 0 for words without letters."""
+def _scripts(words: Words, texts: pa.Array) -> np.ndarray:
+    """Each word's script; 0 for words without letters.
+
+    First bytes also cover signs and digits of a script and miss rare letters, so Unicode decides which texts have
+    letters at all. One with letters of no listed script has all its words in ``OTHER``.
+    """
     if not len(words.starts):
         return np.zeros(0, np.int8)
-    return np.maximum.reduceat(SCRIPT[words.data], words.starts)
+    scripts = np.maximum.reduceat(SCRIPT[words.data], words.starts)
+    sizes = np.diff(words.first)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
+    listed = np.bincount(text, scripts, len(sizes)) > 0
+    return np.where(lettered[text], np.where(listed[text], scripts, OTHER), 0).astype(np.int8)
 
 
 def _count(langs: list[str]):
@@ -77,7 +86,7 @@ def _count(langs: list[str]):
             for part in slices(batch, "text", SLICE):
                 words = split_words(part.column("text"))
                 lang = pc.index_in(part.column("lang"), number).to_numpy(zero_copy_only=False)
-                buckets, scripts = _trigrams(words), (1 << BITS) + _scripts(words).astype(np.int64)
+                buckets, scripts = _trigrams(words), (1 << BITS) + _scripts(words, part.column("text")).astype(np.int64)
                 of_byte, of_word = np.repeat(lang, np.diff(words.offsets)), np.repeat(lang, np.diff(words.first))
                 for k in np.unique(lang):
                     counts[k] += np.bincount(buckets[of_byte == k], minlength=counts.shape[1])
@@ -137,7 +146,7 @@ def _predict(langs: list[str], logs: np.ndarray, uses: np.ndarray):
         for batch in batches:
             for part in slices(batch, "text", SLICE):
                 words = split_words(part.column("text"))
-                rows, scripts, first = part.num_rows, _scripts(words), words.first
+                rows, scripts, first = part.num_rows, _scripts(words, part.column("text")), words.first
                 best, share = np.full(rows, len(langs)), np.zeros(rows)
                 cuts, lengths, offsets, spoken = np.zeros(0, int), np.zeros(0, int), np.zeros(rows + 1, np.int32), np.zeros(0, int)
                 if langs and scripts.any():
