@@ -23,20 +23,27 @@ PARTS = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
     re.S | re.I,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+NAMES = re.compile(r"""\b(?:class|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 CLASS = re.compile(r"""\bclass\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-# tags and words in class, id and role that mark what isn't the article
-ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "figcaption"}
+# tags and words in class and role that mark what isn't the article
+ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 ASIDE_WORDS = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|breadcrumbs?|sidebar|side|aside|header|footer|masthead|comments?|"
     r"replies|disqus|cookies?|consent|notices?|alert|gdpr|popup|modal|overlay|newsletter|subscribe|signup|login|search|share|sharing|social|"
     r"related|recommended|widget|toolbar|pagination|pager|copyright|legal|skip|contentinfo|navigation|complementary)(?:$|[^a-z])"
 )
+# An id often is an anchor made from a heading of the article, so only ids that name a part of the page count.
+ASIDE_IDS = re.compile(
+    r"""\bid\s*=\s*["']?(?:(?:site|page|main|top|global)[-_]?)?(?:ads?|advert\w*|banner|menu|nav\w*|breadcrumbs?|sidebar|header|footer|masthead|comments?|"""
+    r"""disqus\w*|cookies?[-_]?\w*|consent|gdpr|popup|modal|newsletter|toolbar|pagination)(?=["'\s>/]|$)""",
+    re.I,
+)
 CONTAINERS = {"article", "main", "section", "div", "body", "td", "center"}
 BLOCKS = CONTAINERS | ASIDE_TAGS | set(
-    "html head address blockquote dd details dl dt fieldset figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p pre summary table tbody tfoot th thead tr ul".split()
+    "html head address blockquote dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 ALONE = set("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 TITLES = {"h1", "h2"}  # often links to their own page
 CLOSED_BY_BLOCK = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 SAME_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -116,6 +123,7 @@ class Page:
             names = " ".join(x.strip("\"'") for x in NAMES.findall(part[4])).lower() if "=" in part[4] else ""
             inside_article = tag == "header" and any(x[0] == "article" for x in stack)
             aside = aside or (tag in ASIDE_TAGS and not inside_article) or bool(names and tag not in ("html", "body") and ASIDE_WORDS.search(names))
+            aside = aside or (tag in BLOCKS and tag not in HEADINGS and "id" in part[4].lower() and bool(ASIDE_IDS.search(part[4])))
             if tag in CONTAINERS:
                 classes = CLASS.search(part[4]) if "=" in part[4] else None
                 label = re.sub(r"\d+", "", ".".join(sorted(classes[1].strip("\"'").lower().split()))) if classes else ""
