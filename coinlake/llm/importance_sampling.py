@@ -55,7 +55,7 @@ def resample(
     counts = texts.mapInArrow(_count, schema).repartition("chunk").mapInArrow(_sum, schema)
     weights = log_ratios(counts.toArrow()).astype(np.float32)  # TABLES * 2 ** BITS counts of each kind, however many documents
 
-    schema = "score double, key double"
+    schema = "score double, _sample_key double"
     scored = cut_lineage(texts.mapInArrow(_score(weights, temperature, "text", ["_good"]), f"_good int, {schema}"), "scores")
     level = F.greatest(F.floor(F.col("score") * 4) / 4, F.lit(float(LOWEST)))
     levels = scored.groupBy(level.alias("level"), "_good").count().toArrow().to_pylist()
@@ -64,10 +64,10 @@ def resample(
     if kept is None or kept == 1.0:
         least = float("-inf")  # all stay
     else:
-        least = scored.agg(F.percentile_approx("key", 1.0 - kept, 100_000)).first()[0]
+        least = scored.agg(F.percentile_approx("_sample_key", 1.0 - kept, 100_000)).first()[0]
     docs = docs.drop("score")
     names = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in docs.schema)
-    return docs.mapInArrow(_score(weights, temperature, text_col, docs.columns), f"{names}, {schema}").where(F.col("key") > least).drop("key")
+    return docs.mapInArrow(_score(weights, temperature, text_col, docs.columns), f"{names}, {schema}").where(F.col("_sample_key") > least).drop("_sample_key")
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -160,7 +160,7 @@ def _score(weights: np.ndarray, temperature: float, text_col: str, keep: list[st
                 chance = ((mix(text_hash + SALTS[-3]) >> np.uint64(11)).astype(float) + 0.5) / 2.0**53
                 keys = scores / temperature - np.log(-np.log(chance))
                 columns = [part.column(name) for name in keep] + [pa.array(scores), pa.array(keys)]
-                yield pa.RecordBatch.from_arrays(columns, [*keep, "score", "key"])
+                yield pa.RecordBatch.from_arrays(columns, [*keep, "score", "_sample_key"])
 
     return run
 
