@@ -53,14 +53,14 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/coinlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+def cut_lineage(df: DataFrame, name: str = "stage", compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder in the shared folder and read it back.
 
     Used where a result is read several times (gates, then writes) or where the source
     it came from is about to be overwritten. The written table survives executor loss,
     and as compressed columnar files it is several times smaller than an RDD checkpoint
-    of the same rows; later reads prune it to the columns they need.
+    of the same rows; later reads prune it to the columns they need. ``zstd`` makes large texts smaller still.
     """
     path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
