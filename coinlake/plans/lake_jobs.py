@@ -67,20 +67,24 @@ def time_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_coin_metrics(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
-    """The price gate's report; with ``enforce`` it raises when a rule fails."""
-    report = quality.check_coin_metrics(_prices(spark, data_dir, cluster_by=quality.PRICE_KEY))
-    return _enforced(report, fatal_all=True) if enforce else report
-
-
-def check_google_trends(
-    spark: SparkSession, data_dir: str, enforce: bool = False, strict: bool = False
-) -> DataFrame:
-    """The interest gate's report; with ``enforce`` it raises when a fatal rule fails."""
-    report = quality.check_google_trends(
-        _trends(spark, data_dir, cluster_by=quality.TREND_KEY), strict
-    )
-    return _enforced(report) if enforce else report
+def coin_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price gate's report, whether its rules pass or not."""
+    return quality.check_coin_metrics(_prices(spark, data_dir, cluster_by=quality.PRICE_KEY))
+
+
+def google_trends_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The interest gate's report, whether its rules pass or not."""
+    return quality.check_google_trends(_trends(spark, data_dir, cluster_by=quality.TREND_KEY), strict)
+
+
+def check_coin_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price gate: raises if any rule fails, else returns the report."""
+    return _enforced(coin_metrics_report(spark, data_dir), fatal_all=True)
+
+
+def check_google_trends(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The interest gate: raises if a fatal rule fails, else returns the report."""
+    return _enforced(google_trends_report(spark, data_dir, strict))
 
 
 def _enforced(report: DataFrame, fatal_all: bool = False) -> DataFrame:
@@ -105,8 +109,8 @@ def _price_vs_interest(spark: SparkSession, data_dir: str, grain: str) -> DataFr
 def price_vs_interest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: 'token' interest beside every price sample of the same coin and UTC day.
 
-    Each fact is shuffled once, on (coin_id, day), and de-duplicated there; the join then
-    runs on that partitioning with no further exchange.
+    Each fact is shuffled on (coin_id, day) and de-duplicated there. The join runs on that partitioning;
+    scores are shuffled again only where coin names are too many to broadcast.
     """
     return _price_vs_interest(spark, data_dir, "day")
 

@@ -11,8 +11,8 @@ from helpers import data_dir
 
 LAZY_JOBS = {
     **{n: getattr(lake_jobs, n) for n in (
-        "coins_dim", "coin_metrics_fact", "google_trends_fact", "time_dim", "check_coin_metrics",
-        "check_google_trends", "price_vs_interest_daily", "price_vs_interest_hourly",
+        "coins_dim", "coin_metrics_fact", "google_trends_fact", "time_dim", "coin_metrics_report",
+        "google_trends_report", "price_vs_interest_daily", "price_vs_interest_hourly",
         "earliest_joined_rows", "token_keyword_trends", "trends_with_calendar",
         "metrics_with_calendar", "metrics_with_coin_names", "null_price_rows", "null_trend_rows",
         "preview_coin_metrics",

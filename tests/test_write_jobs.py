@@ -194,21 +194,21 @@ def test_late_rows_and_date_repair(spark, folder, scratch_dir):
     assert_same_bag(back.collect(), expected)
 
 
-def test_gate_jobs_raise_when_enforced(spark):
+def test_gates_raise_unless_only_a_report_is_asked_for(spark):
     path = data_dir("sf0.001")
-    report = {r.rule: r for r in lake_jobs.check_coin_metrics(spark, path).collect()}
+    report = {r.rule: r for r in lake_jobs.coin_metrics_report(spark, path).collect()}
     failed = [rule for rule in ("duplicate_key", "null_value") if report[rule].violations > 0]
     if failed:
         with pytest.raises(quality.QualityGateError) as err:
-            lake_jobs.check_coin_metrics(spark, path, enforce=True)
+            lake_jobs.check_coin_metrics(spark, path)
         assert err.value.rule == failed[0]
-    trends = {r.rule: r for r in lake_jobs.check_google_trends(spark, path).collect()}
+    trends = {r.rule: r for r in lake_jobs.google_trends_report(spark, path).collect()}
     fatal = [r for r in ("duplicate_row", "null_value") if trends[r].violations > 0]
     if fatal:
         with pytest.raises(quality.QualityGateError):
-            lake_jobs.check_google_trends(spark, path, enforce=True)
+            lake_jobs.check_google_trends(spark, path)
     else:
-        assert lake_jobs.check_google_trends(spark, path, enforce=True).count() == 3
+        assert lake_jobs.check_google_trends(spark, path).count() == 3
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
