@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinlake.llm.words import SHINGLE_WORDS, Words, mix, seeds, shingles, slices, split_words
+from coinlake.llm.words import PLACE_VALUE, SHINGLE_WORDS, Words, mix, seeds, shingles, slices, split_words
 
 RADIUS = 11  # bits of 64; one changed word of twenty turns about seven
 MOST_WORDS = 120  # longer items are searched for in pieces of this size, since sums have 7 bits
@@ -39,8 +39,8 @@ def benchmark_matches(
     """One row for each document and benchmark item found in it.
 
     Columns: doc_id, item_id, similarity and word (of the first passage found; words count from 0) and
-    n_words. Null and blank texts match nothing, nor do items of under five words, which say too
-    little to tell a leak from chance. Repeated documents and items are reported each time. Other
+    n_words. An item of under five words is found where its whole sequence of words stands; leave
+    such items out if that says too little to tell a leak from chance. Null and blank texts match nothing. Repeated documents and items are reported each time. Other
     columns of either table are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -161,6 +161,14 @@ def step_of(window: int) -> int:
     return max(1, window // 8)
 
 
+def whole_runs(words: Words, size: int) -> np.ndarray:
+    """Hashes of ``size`` words from each word on, equal to that of a text with just these words."""
+    runs = np.full(max(0, len(words.hashes) - size + 1), size, np.uint64)
+    for k in range(size):
+        runs += words.hashes[k : k + len(runs)] * PLACE_VALUE[k]
+    return mix(runs)
+
+
 class ItemIndex:
     """Benchmark items by size class."""
 
@@ -171,9 +179,12 @@ class ItemIndex:
             windows.append(windows[-1] * 5 // 4)
         needs = [window + 2 * step_of(window) - 1 for window in windows]
         classes: dict[int, SizeClass] = {}
+        self.short: dict[int, dict[int, list[int]]] = {}  # items of under five words, by size and hash
         for item_id, text in zip(items.column("item_id").to_pylist(), items.column("text").to_pylist(), strict=True):
             words = split_words(pc.utf8_lower(pa.array([text], pa.string())))
             if len(words.hashes) < SHINGLE_WORDS:
+                for whole in shingles(words)[0].tolist():
+                    self.short.setdefault(len(words.hashes), {}).setdefault(whole, []).append(item_id)
                 continue
             sums, runs = pair_sums(words), shingles(words)[0]
             for piece in np.array_split(np.arange(len(words.hashes)), -(-len(words.hashes) // MOST_WORDS)):
@@ -190,10 +201,10 @@ class ItemIndex:
         """(row, item_id, similarity, first word, words) of the items found in each text."""
         words = split_words(pc.utf8_lower(texts))  # also letters beyond A-Z
         total = len(words.hashes)
+        found_in = {(row, item_id): (1.0, at, size) for row, item_id, at, size in self._short_items(words)}
         if total < SHINGLE_WORDS:
-            return []
+            return [(*key, *found) for key, found in sorted(found_in.items(), key=lambda x: x[0][0])]
         sums, runs, tried = pair_sums(words), self._runs(words), set()
-        found_in: dict[tuple[int, int], tuple[float, int, int]] = {}
         for own in self.classes:
             if total < own.window:
                 continue
@@ -215,6 +226,21 @@ class ItemIndex:
                         found_in[row, item_id] = (likeness, at - low, size)
         return [(row, item_id, *found) for (row, item_id), found in sorted(found_in.items(), key=lambda x: x[0][0])]
 
+    def _short_items(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """(row, item_id, first word, words) of each text's first place with all words of an item of under five."""
+        for size, items in self.short.items():
+            runs = whole_runs(words, size)
+            known = np.sort(np.array(list(items), np.uint64))
+            found, place = np.isin(runs, known), np.searchsorted(known, runs)
+            starts = np.flatnonzero(found)
+            rows = np.searchsorted(words.first, starts, side="right") - 1
+            inside = starts + size <= words.first[rows + 1]
+            starts, rows = starts[inside], rows[inside]
+            _, firsts = np.unique(rows * len(known) + place[starts], return_index=True)
+            for start, row in zip(starts[firsts].tolist(), rows[firsts].tolist(), strict=True):
+                for item_id in items[int(runs[start])]:
+                    yield row, item_id, start - int(words.first[row]), size
+
     @staticmethod
     def _runs(words: Words) -> np.ndarray:
         """The shingle that begins at each word, as if all texts were one; callers stay inside a text."""
