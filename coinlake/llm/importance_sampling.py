@@ -30,7 +30,8 @@ ROW_BITS = np.uint64((1 << 24) - 1)  # low bits of n-gram hashes, left free for
 SALTS = seeds(TABLES + 3, salt=9)
 LABELLED_ROWS = 100_000  # at most so many labelled rows fit the target model and the cut
 LEAST_RATIO = 1.0  # log ratios nearer to the median than this count as none
-LEAST_SIGMAS = 5.0
+LEAST_SIGMAS = 4.0  # of a likelihood-ratio test, which is fair to rare n-grams too
+LOST = 0.01  # share of good labelled documents below the cut where no label is bad
 LOWEST = -20  # scores below this are equally bad when the cut is chosen
 
 
@@ -41,7 +42,8 @@ def resample(
 
     ``labels`` has the id, quality (1 good) and toxic (1 bad); a row is good if quality is 1 and toxic
     isn't. The number kept, k, is that of the documents above the score that best tells good labelled
-    documents from bad ones, so nothing is dropped where no label is bad or none is good. An existing
+    documents from bad ones; without bad labels, of those above the worst ``LOST`` of the good ones. Bad labels
+    have no other use. Nothing is dropped where none is good. An existing
     column ``score`` is replaced. Null and empty texts score 0, as ordinary text does. Equal texts have
     equal keys and stay or go together. k is met to within one row in 100,000.
     """
@@ -51,7 +53,7 @@ def resample(
     texts = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).cast("string").alias("text"))
     texts = texts.join(F.broadcast(known), "_id", "left").select("text", "_good")  # bounded by LABELLED_ROWS
 
-    schema = "chunk int, raw array<long>, target array<long>, bad array<long>"
+    schema = "chunk int, raw array<long>, target array<long>"
     counts = texts.mapInArrow(_count, schema).repartition("chunk").mapInArrow(_sum, schema)
     weights = log_ratios(counts.toArrow()).astype(np.float32)  # TABLES * 2 ** BITS counts of each kind, however many documents
 
@@ -89,7 +91,7 @@ def _buckets(features: np.ndarray, table: int) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    raw, target, bad = counts = np.zeros((3, TABLES, 1 << BITS), np.int64)
+    raw, target = counts = np.zeros((2, TABLES, 1 << BITS), np.int64)
     for batch in batches:
         for part in slices(batch, "text"):
             features, first, _ = _features(part.column("text"))
@@ -101,14 +103,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 buckets = _buckets(features, table)
                 raw[table] += np.bincount(buckets, minlength=1 << BITS)
                 target[table] += np.bincount(buckets[label == 1], minlength=1 << BITS)
-                bad[table] += np.bincount(buckets[label == 0], minlength=1 << BITS)
-    yield _chunks(np.arange((TABLES << BITS) // CHUNK), counts.reshape(3, -1, CHUNK))
+    yield _chunks(np.arange((TABLES << BITS) // CHUNK), counts.reshape(2, -1, CHUNK))
 
 
 def _chunks(chunks: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     offsets = np.arange(len(chunks) + 1, dtype=np.int32) * CHUNK
     lists = [pa.ListArray.from_arrays(offsets, kind.reshape(-1)) for kind in counts]
-    return pa.RecordBatch.from_arrays([pa.array(chunks.astype(np.int32)), *lists], ["chunk", "raw", "target", "bad"])
+    return pa.RecordBatch.from_arrays([pa.array(chunks.astype(np.int32)), *lists], ["chunk", "raw", "target"])
 
 
 def _sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,21 +126,21 @@ def _sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def log_ratios(counts: pa.Table) -> np.ndarray:
     """Each bucket's log ratio of target to raw frequency, from the median; 0 if small or by chance.
 
-    Chance is judged by the labelled documents alone: many copies of one unlabelled document are
-    no evidence against its words.
+    Chance is judged by the target's count, which must be far from the usual share of the raw count.
     """
     counts = counts.sort_by("chunk")
-    raw, target, bad = (counts.column(name).combine_chunks().flatten().to_numpy() for name in ("raw", "target", "bad"))
-    if not len(raw) or not target.any() or not bad.any():
+    raw, target = (counts.column(name).combine_chunks().flatten().to_numpy() for name in ("raw", "target"))
+    if not len(raw) or not target.any():
         return np.zeros((TABLES, 1 << BITS))
     ratio = np.log((target + 0.5) / (raw + 0.5))
     order = np.argsort(ratio)
     middle = ratio[order][np.searchsorted(np.cumsum(raw[order]), raw.sum() / 2)]
-    shares = bad / np.maximum(1, bad + target)
-    order = np.argsort(shares)
-    share = shares[order][np.searchsorted(np.cumsum((bad + target)[order]), (bad + target).sum() / 2)]
-    expected = (bad + target) * share
-    sure = np.abs(bad - expected) > LEAST_SIGMAS * np.sqrt(expected + 1)
+    share = min(float(np.exp(middle)), 0.999)
+    rest = raw - target
+    with np.errstate(divide="ignore", invalid="ignore"):
+        inside = np.where(target > 0, target * np.log(target / (raw * share)), 0.0)
+        outside = np.where(rest > 0, rest * np.log(rest / (raw * (1 - share))), 0.0)
+    sure = 2 * (inside + outside) > LEAST_SIGMAS**2
     ratio -= middle
     return np.where(sure & (np.abs(ratio) > LEAST_RATIO), ratio, 0.0).reshape(TABLES, -1)
 
@@ -169,8 +170,11 @@ def best_cut(levels: list[dict]) -> float:
     """The score level from which documents are kept: a good one lost counts as three bad ones kept."""
     good = {x["level"]: x["count"] for x in levels if x["_good"] == 1}
     bad = {x["level"]: x["count"] for x in levels if x["_good"] == 0}
-    if not good or not bad:
+    if not good:
         return float("-inf")
+    if not bad:
+        below = np.cumsum([good[level] for level in sorted(good)])
+        return sorted(good)[int(np.searchsorted(below, LOST * below[-1], side="right"))]
 
     def worth(cut: float) -> float:
         kept = sum(n for level, n in good.items() if level >= cut) / sum(good.values())
