@@ -36,7 +36,10 @@ def mix_sources(
     are equal in id and text are repeated equally often. All columns are kept, whatever their names.
     """
     spark = docs.sparkSession
-    names = docs.columns
+    names, fields = docs.columns, docs.schema
+    numbered = [f"c{k}" for k in range(len(names))]  # no column of the documents can then clash with a computed one
+    source_col, id_col, text_col = (numbered[names.index(name)] for name in (source_col, id_col, text_col))
+    docs = docs.toDF(*numbered)
     sources = docs.groupBy(F.col(source_col).alias("_source")).agg(F.count("*").alias("_rows"))
     if weights is None:
         sources = sources.withColumn("_weight", F.pow("_rows", F.lit(1.0 - evenness)))
@@ -46,7 +49,7 @@ def mix_sources(
     sources = cut_lineage(sources, "sources")
     total, weight = sources.agg(F.sum("_rows"), F.sum("_weight")).first()
     if not total:
-        return spark.createDataFrame([], docs.schema)
+        return spark.createDataFrame([], fields)
     mean = F.col("_weight") / F.lit(weight) * F.lit(total * repeats) / F.col("_rows")
     draws = F.ceil(mean / MOST_AT_ONCE).cast("int")
     sources = sources.select("_source", draws.alias("_draws"), _distribution(mean / draws).alias("_below"))
@@ -59,9 +62,9 @@ def mix_sources(
         F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda n, draw: n + _repeats(F.xxhash64("_key", draw), F.col("_below"))
     )
     copies = chosen.withColumn("_count", count).where("_count > 0")
-    copies = copies.select(*[F.col(f"`{name}`") for name in names], "_key", F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("_copy"))
+    copies = copies.select(*numbered, "_key", F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("_copy"))
     copies = copies.withColumn("_place", F.xxhash64("_key", "_copy", F.lit("place")))
-    return copies.repartition("_place").sortWithinPartitions("_place").select(*[F.col(f"`{name}`") for name in names])
+    return copies.repartition("_place").sortWithinPartitions("_place").select(*numbered).toDF(*names)
 
 
 def _distribution(mean: Column) -> Column:
