@@ -42,8 +42,8 @@ def resample(
 
     ``labels`` has the id, quality (1 good) and toxic (1 bad); a row is good if quality is 1 and toxic
     isn't. The number kept, k, is that of the documents above the score that best tells good labelled
-    documents from bad ones; without bad labels, of those above the worst ``LOST`` of the good ones. Bad labels
-    have no other use. Nothing is dropped where none is good. An existing
+    documents from bad ones; without bad labels, of those above the worst ``LOST`` of the good ones,
+    which can cost some more of the unlabelled good ones where labels are few. Bad labels have no other use. Nothing is dropped where none is good. An existing
     column ``score`` is replaced. Null and empty texts score 0, as ordinary text does. Equal texts have
     equal keys and stay or go together. k is met to within one row in 100,000.
     """
