@@ -47,6 +47,13 @@ def test_plan_has_no_python_and_no_cartesian_product(spark, name):
     assert not [f for f in FORBIDDEN if f in text]
 
 
+@pytest.mark.parametrize("name", ["duplicate_price_keys", "duplicate_trend_keys"])
+def test_duplicate_keys_hold_no_hash_table_of_all_rows(spark, name):
+    text = plan(LAZY_JOBS[name](spark, data_dir("sf0.001")))
+    tables = re.findall(r"^\(\d+\) HashAggregate", text, re.MULTILINE)
+    assert len(tables) <= 2  # of the keys with several rows alone
+
+
 def test_flagship_pushes_the_keyword_filter_and_prunes_columns(spark):
     text = plan(lake_jobs.price_vs_interest_daily(spark, data_dir("sf0.001")))
     assert "StringContains(keyword,token)" in text

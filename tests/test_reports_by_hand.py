@@ -53,6 +53,16 @@ def test_latest_prices_keep_conflicts_and_drop_repeats(prices):
     assert got == [("alpha", at(3, 1), 30.0), ("beta", at(1), 5.0), ("beta", at(1), 6.0)]
 
 
+def test_duplicate_keys_count_distinct_rows_and_values(spark):
+    samples = [("alpha", at(1), p, m) for p, m in [(None, 1.0), (None, 2.0), (0.0, 1.0), (-0.0, 1.0), (float("nan"), 1.0), (float("nan"), 1.0)]]
+    samples += [("beta", None, 5.0, 1.0), ("beta", None, 5.0, 2.0), ("beta", None, 6.0, 2.0), ("gamma", at(1), 5.0, 1.0), ("gamma", at(1), 5.0, 1.0)]
+    prices = spark.createDataFrame([(c, t, "usd", p, m, None) for c, t, p, m in samples], schemas.COIN_METRICS)
+    assert rows(reports.duplicate_price_keys(prices), "coin_id", "rows", "distinct_prices") == [("alpha", 4, 2), ("beta", 3, 2)]
+    scores = [("alpha", at(1), "a token", s) for s in (None, 7, 7, 3)] + [("beta", at(1), None, s) for s in (4, 4)]
+    trends = spark.createDataFrame(scores, schemas.GOOGLE_TRENDS)
+    assert rows(reports.duplicate_trend_keys(trends), "coin_id", "rows", "min_value", "max_value") == [("alpha", 3, 3, 7)]
+
+
 def test_gaps_and_coverage(prices, trends):
     assert rows(reports.price_gaps(prices, 10), "gap_start", "gap_hours") == [(at(1, 6), 12.0), (at(2), 25.0)]
     got = rows(reports.coin_coverage_report(prices), "coin_id", "rows", "instants", "days_covered", "max_gap_hours")
