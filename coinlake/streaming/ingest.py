@@ -33,6 +33,11 @@ from coinlake.session import use_lake_time_zone
 from coinlake.sources.lake import BATCH, DATE, LOADED, merge_small_files, on_dates, table_exists, with_batches, write_fact
 
 
+# Files that a micro-batch takes. A large backlog is caught up with sooner in larger batches, since each reads
+# what the store has on its dates.
+MOST_FILES_AT_ONCE = 8
+
+
 class BatchStore:
     """A Parquet table whose rows know the micro-batch that wrote them.
 
@@ -87,7 +92,7 @@ def read_landing(
     spark: SparkSession,
     landing_dir: str,
     schema: StructType,
-    max_files_per_trigger: int = 8,
+    max_files_per_trigger: int = MOST_FILES_AT_ONCE,
     fmt: str = "parquet",
 ) -> DataFrame:
     """A stream of landed rows from the files arriving in ``landing_dir``.
@@ -166,7 +171,12 @@ INGEST_COUNTS = StructType(
 
 
 def start_ingest_counts(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = False
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = False,
+    max_files_per_trigger: int = MOST_FILES_AT_ONCE,
 ) -> StreamingQuery:
     """Live per-coin count of landed price rows and the latest landing instant.
 
@@ -175,7 +185,7 @@ def start_ingest_counts(
     its own partition); readers take the latest batch.
     """
     counts = (
-        read_landing(spark, landing_dir, schemas.PRICE_ROWS)
+        read_landing(spark, landing_dir, schemas.PRICE_ROWS, max_files_per_trigger)
         .groupBy("coin_id")
         .agg(F.count(F.lit(1)).alias("rows"), F.max("landed_at").alias("last_landed_at"))
     )
