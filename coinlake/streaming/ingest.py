@@ -134,6 +134,7 @@ def start_fact_ingest(
     available_now: bool = False,
     fmt: str = "parquet",
     merge_every: int = 50,
+    max_files_per_trigger: int = MOST_FILES_AT_ONCE,
 ) -> StreamingQuery:
     """Type and de-duplicate landed price (or trend) rows into the fact table.
 
@@ -152,7 +153,7 @@ def start_fact_ingest(
         if batch_id % merge_every == merge_every - 1:
             merge_small_files(spark, store_dir, fact_schema)
 
-    stream = read_landing(spark, landing_dir, raw, fmt=fmt)
+    stream = read_landing(spark, landing_dir, raw, max_files_per_trigger, fmt)
     return _start(stream, handle, checkpoint_dir, available_now)
 
 
