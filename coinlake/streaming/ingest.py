@@ -240,6 +240,7 @@ def start_interest_join_hourly(
     work_dir: str,
     checkpoint_dir: str,
     available_now: bool = False,
+    max_files_per_trigger: int = MOST_FILES_AT_ONCE,
 ) -> StreamingQuery:
     """Match arriving 'token' scores with arriving prices of the same coin and UTC hour.
 
@@ -275,8 +276,8 @@ def start_interest_join_hourly(
         joined = join(p_new, t_old).unionByName(join(p_old, t_new)).unionByName(join(p_new, t_new))
         output.write(joined, batch_id)
 
-    stream = _tagged(read_landing(spark, price_landing, schemas.PRICE_ROWS), "prices").unionByName(
-        _tagged(read_landing(spark, trend_landing, schemas.TREND_ROWS), "trends")
+    stream = _tagged(read_landing(spark, price_landing, schemas.PRICE_ROWS, max_files_per_trigger), "prices").unionByName(
+        _tagged(read_landing(spark, trend_landing, schemas.TREND_ROWS, max_files_per_trigger), "trends")
     )
     return _start(stream, handle, checkpoint_dir, available_now)
 
