@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from coinlake.operators import model, quality
 from coinlake.schemas import COIN_METRICS
 
+MEASURES = ("price", "market_cap", "volume")
 REJECTED = [*COIN_METRICS.names, "keyword", "trend_value"]
 
 
@@ -20,17 +21,17 @@ def clean_prices(price_rows: DataFrame, currency: str = model.DEFAULT_CURRENCY)
     """The distinct typed rows of landed prices with the ``reason`` for which a row is rejected, or NULL.
 
     A row landed as often as its copies, the latest time counts. Rows landed together are told apart by the
-    greater price, then market cap, then volume. Incomplete rows take no part in this, so unparsable
-    times, which may be many, never meet in one task.
+    greater price, then market cap, then volume. Incomplete rows take no part in this: their values are dealt
+    over all tasks, so unparsable times, which may be many, never meet in one.
     """
     typed = model.type_prices(price_rows, currency, "landed_at")
     incomplete = quality.any_null(quality.PRICE_REQUIRED)
-    rejected = typed.where(incomplete).drop("landed_at").distinct().withColumn("reason", F.lit("null_value"))
-    complete = typed.where(~incomplete).repartition(*quality.PRICE_KEY)
-    landed = complete.groupBy(*COIN_METRICS.names).agg(F.max("landed_at").alias("landed_at"))
-    latest = Window.partitionBy(*quality.PRICE_KEY).orderBy(*[F.desc(c) for c in ("landed_at", "price", "market_cap", "volume")])
-    reason = F.when(F.row_number().over(latest) > 1, F.lit("superseded"))
-    return landed.withColumn("reason", reason).drop("landed_at").unionByName(rejected)
+    apart = F.when(incomplete, F.xxhash64("recorded_at", *MEASURES))
+    key = (*quality.PRICE_KEY, "_apart")
+    landed = typed.withColumn("_apart", apart).repartition(*key).groupBy(*COIN_METRICS.names, "_apart").agg(F.max("landed_at").alias("landed_at"))
+    latest = Window.partitionBy(*key).orderBy(*[F.desc(c) for c in ("landed_at", *MEASURES)])
+    reason = F.when(incomplete, F.lit("null_value")).when(F.row_number().over(latest) > 1, F.lit("superseded"))
+    return landed.withColumn("reason", reason).select(*COIN_METRICS.names, "reason")
 
 
 def clean_trends(trend_rows: DataFrame) -> DataFrame:

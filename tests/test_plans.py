@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from coinlake.operators import cleaning
 from coinlake.plans import lake_jobs, report_jobs
+from coinlake.sources import landed
 from helpers import data_dir
 
 LAZY_JOBS = {
@@ -54,6 +56,11 @@ def test_duplicate_keys_hold_no_hash_table_of_all_rows(spark, name):
     assert len(tables) <= 2  # of the keys with several rows alone
 
 
+def test_cleaning_reads_landed_prices_once(spark):
+    text = plan(cleaning.clean_prices(landed.price_rows(spark, data_dir("sf0.001"))))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.MULTILINE)) == 1
+
+
 def test_flagship_pushes_the_keyword_filter_and_prunes_columns(spark):
     text = plan(lake_jobs.price_vs_interest_daily(spark, data_dir("sf0.001")))
     assert "StringContains(keyword,token)" in text
