@@ -36,6 +36,15 @@ def _arriving(new: DataFrame, series: Sequence[str]) -> DataFrame:
     return new.where(cond).distinct()
 
 
+def lacking_rows(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Distinct rows of ``new`` that ``stored``, with the same columns, lacks; NULL equals NULL.
+
+    One grouping drops repeats and stored rows alike, so every row is shuffled once.
+    """
+    both = new.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
+    return both.groupBy(*new.columns).agg(F.bool_or("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")
+
+
 def rows_to_append(stored: DataFrame, new: DataFrame, series: Sequence[str]) -> DataFrame:
     """Distinct new rows later than their series' last stored instant, or of a new series."""
     return (

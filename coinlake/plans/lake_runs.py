@@ -113,15 +113,15 @@ def add_to_store(spark: SparkSession, store: str, new: DataFrame) -> dict[str, i
     A row is late unless it is later than all of its coin's stored rows. Dates with late rows are rewritten
     whole, others only get files added. A run that was stopped can be repeated: it adds what is still missing.
     """
-    new = cut_lineage(new.where(F.col("recorded_at").isNotNull()).distinct().withColumn(lake.DATE, F.to_date("recorded_at")), "arrived")
     names = schemas.COIN_METRICS.names
+    new = new.where(F.col("recorded_at").isNotNull()).select(*names)
     if not lake.table_exists(spark, store, schemas.COIN_METRICS):
-        lake.write_fact(new.limit(0).select(*names), store)
+        lake.write_fact(new.limit(0), store)
     stored = spark.read.schema(lake.with_batches(schemas.COIN_METRICS)).parquet(store)
-    old = lake.on_dates(stored, new.select(lake.DATE)).select(*names)
-    lacking = new.join(old, reduce(lambda a, b: a & b, [new[c].eqNullSafe(old[c]) for c in names]), "left_anti")
+    dates = spark.createDataFrame(new.select(F.to_date("recorded_at").alias(lake.DATE)).distinct().collect(), f"{lake.DATE} date")
+    lacking = incremental.lacking_rows(new, lake.on_dates(stored, dates).select(*names)).withColumn(lake.DATE, F.to_date("recorded_at"))
     # only stored rows from the first arriving date on can make a row late
-    first = new.agg(F.min(lake.DATE)).first()[0]
+    first = dates.agg(F.min(lake.DATE)).first()[0]
     recent = stored.where(F.col(lake.DATE) >= F.lit(first)).groupBy(F.col("coin_id").alias("_coin")).agg(F.max("recorded_at").alias("_last"))
     late = F.coalesce(F.col("recorded_at") <= F.col("_last"), F.lit(False))
     lacking = lacking.join(recent, F.col("coin_id").eqNullSafe(F.col("_coin")), "left").withColumn("late", late)

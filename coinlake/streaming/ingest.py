@@ -12,9 +12,8 @@ reads only the date partitions its own rows touch.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -29,6 +28,7 @@ from pyspark.sql.types import (
 
 from coinlake import schemas
 from coinlake.operators import charts, joins, model
+from coinlake.operators.incremental import lacking_rows
 from coinlake.session import use_lake_time_zone
 from coinlake.sources.lake import BATCH, DATE, LOADED, merge_small_files, on_dates, table_exists, with_batches, write_fact
 
@@ -77,15 +77,9 @@ class BatchStore:
         return self._all().where(F.col(BATCH) == F.lit(batch_id)).select(*self.schema.names)
 
 
-def _same_row(left: DataFrame, right: DataFrame, columns) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
-
-
 def new_rows(batch: DataFrame, store: BatchStore, batch_id: int) -> DataFrame:
     """Distinct rows of ``batch`` that the store lacks; after a crash, those that the first attempt didn't write."""
-    rows = batch.distinct()
-    old = store.until(batch_id, rows.select(F.to_date("recorded_at").alias(DATE)))
-    return rows.join(old, _same_row(rows, old, rows.columns), "left_anti")
+    return lacking_rows(batch, store.until(batch_id, batch.select(F.to_date("recorded_at").alias(DATE))))
 
 
 def read_landing(

@@ -7,6 +7,7 @@ import os
 from datetime import datetime
 
 from coinlake import schemas
+from coinlake.operators.incremental import lacking_rows
 from coinlake.streaming.ingest import BatchStore, new_rows
 from helpers import assert_same_bag
 
@@ -21,6 +22,16 @@ def store_batch(store, batch, batch_id):
     store.write(new_rows(batch, store, batch_id), batch_id)
 
 
+def test_lacking_rows_are_found_by_one_shuffle(spark, capsys):
+    stored = rows(spark, [("alpha", datetime(2024, 1, 1), None), ("alpha", datetime(2024, 1, 2), float("nan"))])
+    added = rows(spark, [("beta", datetime(2024, 1, 1), None), ("alpha", datetime(2024, 1, 1), 0.0)])
+    lacking = lacking_rows(stored.union(added).union(added), stored)
+    assert_same_bag(lacking.collect(), added.collect())
+    lacking.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_replayed_batch_writes_the_same_rows(spark, scratch_dir):
     store = BatchStore(spark, os.path.join(scratch_dir, "store"), schemas.COIN_METRICS)
     a = (("alpha", datetime(2024, 1, 1, 1), 1.0), ("alpha", datetime(2024, 1, 1, 2), 2.0))
