@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -281,6 +282,33 @@ def test_model_beats_word_frequencies_on_held_out_texts(spark):
     assert all(again[i] == pytest.approx(again[i + 1000], rel=1e-12) for i, _ in rows)
 
 
+def test_model_knows_which_words_follow_each_other(spark):
+    rng = random.Random(21)
+    pairs = [(f"{a}x", f"{a}y") for a in ("ka", "lo", "mi", "ne", "ru", "ta", "vo", "shi")]
+    rows = [(i, " ".join(" ".join(rng.choice(pairs)) for _ in range(30)), True) for i in range(60)]
+    rows += [(100, " ".join(f"{a} {b}" for a, b in pairs), False), (101, " ".join(f"{a} {b}" for (a, _), (_, b) in zip(pairs, pairs[1:] + pairs[:1], strict=True)), False)]
+    got = {r.doc_id: r for r in pitman_yor.score_texts(spark.createDataFrame(rows, "doc_id long, text string, teaches boolean"), "teaches").collect()}
+    assert got[100].base_score == pytest.approx(got[101].base_score)  # the same words in another order
+    assert got[100].score > got[101].score + 8
+
+
+def test_pairs_of_words_are_counted_and_seated():
+    rng = random.Random(22)
+    texts = [" ".join(rng.choices("ab cd ef gh".split(), [9, 5, 2, 1], k=400)) for _ in range(6)]
+    row = pa.RecordBatch.from_pydict({"doc_id": range(6), "training": [True] * 6, "text": texts})
+    words = pitman_yor.split_words(row.column("text"))
+    _, at, codes = np.unique(words.hashes, return_index=True, return_inverse=True)
+    all_codes = np.append(codes.reshape(6, -1), np.full((6, 1), len(at)), axis=1).astype(np.int32).reshape(-1)
+    packed = {"codes": pitman_yor.pack(all_codes), "words": pitman_yor.pack(pitman_yor._spelled(words, at))}
+    block = pitman_yor.Block({"block": 0, "lengths": [401] * 6, "training": [True] * 6, **packed})
+    keys = pitman_yor.pack(np.diff(block.keys >> pitman_yor.CUT, prepend=np.uint64(0)))
+    sent = pa.table({"part": [0], "block": [0], "keys": [keys], "n": [pitman_yor.pack(block.counts())]})
+    customers, tables, own = block.seat(pitman_yor._count_runs(sent), len(all_codes), 0.7, 1)
+    neighbours = Counter(zip(np.append(len(at), all_codes[:-1]).tolist(), all_codes.tolist(), strict=True))
+    assert own.all() and dict(zip(zip(block.context.tolist(), block.word.tolist(), strict=True), customers.tolist(), strict=True)) == neighbours
+    assert (tables >= 1).all() and (tables <= customers).all() and (tables > 1).any()
+
+
 def test_spelling_keeps_its_context_in_a_large_vocabulary(spark):
     rng = random.Random(16)
     letters = "abcdefghijklmnopqrstuvwxyz"
