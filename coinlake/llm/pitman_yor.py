@@ -37,7 +37,7 @@ from coinlake.session import cut_lineage
 BLOCK_BYTES = 16 << 20
 BLOCKS_A_PART = 3  # a part adds up about as many runs of words as so many blocks have
 STEP = seeds(1, salt=51)[0]
-CUT = np.uint64(16)  # bits that keys of runs go without; two of a billion runs share a key with a chance of 1 in 300,000 each
+CUT = np.uint64(16)  # bits that keys of runs go without; of a billion different runs, about one in 280,000 shares its key
 KEPT = ~np.uint64((1 << 16) - 1)
 LAST = ~np.uint64(0)  # the name of the end, after all words
 PAIR_STRENGTH = 5.0  # of the restaurants of previous words; their discount is estimated from the rare pairs
@@ -67,8 +67,9 @@ def score_texts(docs: DataFrame, training: str = "true", id_col: str = "doc_id",
     )
     schema = "block long, doc_ids array<long>, training array<boolean>, lengths array<int>, codes binary, words binary"
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = cut_lineage(texts.mapInArrow(_blocks, schema), "blocks")  # what a lost executor held is dealt again from the same blocks
     # kept as dealt by block, so that texts aren't shuffled again each time that counts come back to them
-    blocks = texts.mapInArrow(_blocks, schema).repartition(shares, "block").persist(StorageLevel.DISK_ONLY)
+    blocks = blocks.repartition(shares, "block").persist(StorageLevel.DISK_ONLY)
     taught = F.expr("aggregate(zip_with(training, lengths, (taught, n) -> if(taught, n, 0)), 0L, (sum, n) -> sum + n)")
     count, total = blocks.agg(F.count("block"), F.sum(taught)).first()
     parts, total = 1 + count // BLOCKS_A_PART, total or 0
