@@ -16,26 +16,26 @@ ROWS_A_BUCKET = 1000
 LOW = (1 << 32) - 1
 
 
-def chosen(words: Column) -> Column:
-    """The chosen runs of an array of words: 31 bits of hash, then 32 of the position, counted down."""
+def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``: the chosen runs of the column ``text``, which has no nulls.
+
+    A chosen run is 31 bits of hash, then 32 of the position of its first word, counted down.
+    """
+    words, least = F.col("_words"), F.col("_least")
 
     def run(word: Column, at: Column) -> Column:
         parts = [word, *(F.get(words, at + k) for k in range(1, GRAM))]
         return F.shiftrightunsigned(F.xxhash64(*parts), 33) * F.lit(1 << 32) + (F.lit(LOW) - at)
 
-    runs = F.slice(F.transform(words, run), 1, F.greatest(F.size(words) - (GRAM - 1), F.lit(1)))
-    least, width = runs, 1
+    docs = docs.withColumn("_words", F.split(F.lower(text), r"\s+"))
+    docs = docs.withColumn("_least", F.slice(F.transform(words, run), 1, F.greatest(F.size(words) - (GRAM - 1), F.lit(1))))
+    width = 1
     while width < WINDOW:
-        least = F.zip_with(least, F.slice(least, width + 1, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.least(a, b))
+        # a column for each step: nested in one expression, every use of a step would compute it again
+        docs = docs.withColumn("_least", F.zip_with(least, F.slice(least, width + 1, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.least(a, b)))
         width *= 2
     windows = F.greatest(F.size(words) - (GRAM - 1) - (WINDOW - 1), F.lit(1))
-    return F.array_distinct(F.slice(least, 1, windows))
-
-
-def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``name``: the chosen runs of the column ``text``, which has no nulls."""
-    docs = docs.withColumn("_words", F.split(F.lower(text), r"\s+"))
-    return docs.withColumn(name, chosen(F.col("_words"))).drop("_words")
+    return docs.withColumn(name, F.array_distinct(F.slice(least, 1, windows))).drop("_words", "_least")
 
 
 def hashes(runs: str) -> Column:

@@ -262,6 +262,11 @@ def test_winnowing_keeps_its_guarantee(spark):
     assert set.intersection(*prints)
 
 
+def test_winnowing_hashes_each_run_once(docs):
+    found = winnowing.with_fingerprint(docs.where("text is not null"), "text", "runs")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("xxhash64(") == 1
+
+
 def test_edited_texts(docs):
     rows = winnowing.edit_likeness(docs).collect()
     assert len(rows) == docs.count()
