@@ -171,6 +171,38 @@ def test_token_store_round_trip(spark, docs, scratch_dir):
         start += row.n_tokens
 
 
+@pytest.fixture(scope="module")
+def tokenizer_file():
+    return token_store.os.path.join(token_store.os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def test_ids_of_pieces_are_those_of_whole_texts(tokenizer_file):
+    tokenizer, encoder = Tokenizer.from_file(tokenizer_file), byte_pair_ids.PieceEncoder(tokenizer_file)
+    rng = random.Random(8)
+    # made-up texts of parts that tokenizers treat in special ways
+    parts = " |  |\n|\n\n|\t|\r|\0|.|,|!|?|;|:|'|'s|'ll|...|×|÷|é|É|ß|œ|ж|Я|ю.|ω|中文|\u00a0|\u2003|\u3000|\u0301|🙂|7|42|a|it|The|<|endoftext|".split("|")
+    parts += ["|", "<|endoftext|>", "word", "informational" * 3, " lomi", " Über", " naïve"]
+    for _ in range(40):
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(rng.randint(1, 60))] + [None]
+        ids, bounds = encoder.encode(pa.array(texts), 2)
+        got = [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        assert got == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows(tokenizer_file):
+    encoder, seen = byte_pair_ids.PieceEncoder(tokenizer_file), []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, tokenizer=encoder.tokenizer, **options):
+            seen.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Recorder()
+    encoder.encode(pa.array(["A lomi nerà lomi. lomi, nerà! Lomi", "or lomi? nerà; lomi: lomi so"]), 2)
+    encoder.encode(pa.array(["no lomi! nerà, or"]), 2)
+    assert "".join(seen).count(" lomi") == "".join(seen).count(" nerà") == 1
+
+
 def test_perfect_hash_gives_every_key_its_own_slot():
     for count in (1, 2, 7, 5000):
         hashes = byte_pair_ids.mix(np.arange(count, dtype=np.uint64) + np.uint64(99))
